@@ -235,3 +235,8 @@ SELECT sensor_id, make_timestamp((window_end - 3000) * 1000) AS window_start, ma
        list(time_ms ORDER BY arrival, seq) AS members
 FROM y GROUP BY sensor_id, window_end
 """
+
+
+ROUTE_PARTITIONS_SQL = _PARSE_SQL + """
+SELECT seq, sensor_id, CASE WHEN sensor_id = 'sensor_0' THEN 3 ELSE 7 END AS partition FROM r
+"""

@@ -16,12 +16,15 @@ def kafka_sink(df: DataFrame, value: Column, servers: str, topic: str, key: Colu
     out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def message_log_sink(df: DataFrame, value: Column, path: str, topic: str, key: Column | None = None) -> None:
+def message_log_sink(
+    df: DataFrame, value: Column, path: str, topic: str, key: Column | None = None, time: Column | None = None
+) -> None:
     """Publish one keyless (or keyed) message per row to a message log folder.
 
     Rows keep the Kafka read shape: ``topic, partition, offset, msg_key,
     value, ts``; a message's partition is the task that wrote it and its
-    offset counts from 0 within that partition.
+    offset counts from 0 within that partition.  ``time`` sets the message
+    time (the publish time by default).
     """
     pid = F.spark_partition_id()
     offset = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
@@ -31,7 +34,7 @@ def message_log_sink(df: DataFrame, value: Column, path: str, topic: str, key: C
         offset.alias("offset"),
         (key if key is not None else F.lit(None)).cast("string").alias("msg_key"),
         value.cast("string").alias("value"),
-        F.current_timestamp().alias("ts"),
+        (time if time is not None else F.current_timestamp()).alias("ts"),
     )
     out.write.mode("append").parquet(path)
 
