@@ -90,14 +90,20 @@ def as_of_lookup(
     execution splits a hot key's facts.  Returns the fact columns plus
     ``value``.
     """
-    ranges = versions(updates, update_key, order, value)
+    ranges = versions(updates, update_key, order, value).select(
+        F.col("_key").alias("_v_key"),
+        F.col("valid_from").alias("_v_from"),
+        F.col("valid_to").alias("_v_to"),
+        F.col(value).alias("_v_value"),
+    )
     t = F.col(fact_time)
     keyed = facts.withColumn("_fkey", col_of(fact_key))
     if ranges.count() <= max_broadcast_rows:
         ranges = F.broadcast(ranges)
     cond = (
-        (keyed["_fkey"] == ranges["_key"])
-        & (t > ranges["valid_from"])
-        & (ranges["valid_to"].isNull() | (t <= ranges["valid_to"]))
+        (F.col("_fkey") == F.col("_v_key"))
+        & (t > F.col("_v_from"))
+        & (F.col("_v_to").isNull() | (t <= F.col("_v_to")))
     )
-    return keyed.join(ranges, cond, "inner").select(*[keyed[c] for c in facts.columns], ranges[value])
+    joined = keyed.join(ranges, cond, "inner")
+    return joined.select(*facts.columns, F.col("_v_value").alias(value))
