@@ -90,3 +90,35 @@ def duplicate_events(df: DataFrame, cols: list[str], order: list[str]) -> DataFr
     """Second and later copies of every record (equal in ``cols``), in ``order``."""
     w = Window.partitionBy(*cols).orderBy(*order)
     return df.withColumn("_copy_no", F.row_number().over(w)).where(F.col("_copy_no") > 1).drop("_copy_no")
+
+
+def flush_on_marker(df: DataFrame, value: str, marker: str, order: list[str]) -> DataFrame:
+    """Buffer values until ``marker``; each marker with a non-empty buffer emits it.
+
+    One stream under a single key, in ``order`` (its first column is used to
+    spread the work over order ranges).  The buffer of a marker is every
+    non-marker value since the previous marker, so a running count of markers
+    numbers the buffers.  Returns ``(marker_<order[1]>, marker_<order[2]>,
+    token_count, text)`` with ``text`` each value preceded by one space.
+    """
+    from eventflow.operators.watermark import range_buckets
+
+    is_marker = (F.col(value) == F.lit(marker)).cast("int")
+    ranged = range_buckets(df.withColumn("_is_marker", is_marker), order[0])
+    scanned = keyed_scan(ranged, [], order, F.col("_range_bucket"), sums={"_markers": F.col("_is_marker")}).drop(
+        "_range_bucket"
+    )
+    buffered = (
+        scanned.where(F.col("_is_marker") == 0)
+        .groupBy(F.col("_markers").alias("_segment"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, value))).alias("_vals"))
+    )
+    markers = scanned.where(F.col("_is_marker") == 1).select(
+        *[F.col(c).alias("marker_" + c) for c in order[1:]], (F.col("_markers") - 1).alias("_segment")
+    )
+    joined = markers.join(buffered, "_segment")
+    return joined.select(
+        *["marker_" + c for c in order[1:]],
+        F.size("_vals").alias("token_count"),
+        F.array_join(F.transform("_vals", lambda x: F.concat(F.lit(" "), x[value])), "").alias("text"),
+    )

@@ -119,3 +119,24 @@ def lateness_status(max_before: Column, window_end: Column, delay, lateness) ->
         .when(wm < window_end + F.lit(lateness), F.lit("late"))
         .otherwise(F.lit("dropped"))
     )
+
+
+def classify_tumbling(
+    df: DataFrame, time: str, order: list[str], size: int, delay: int, lateness: int, status: str = "status"
+) -> DataFrame:
+    """Each row with its tumbling window start (``window_start``) and lateness status.
+
+    ``time`` is an integer epoch column; ``size``, ``delay`` and ``lateness``
+    are in its unit.  The watermark before a row is the largest ``time`` of
+    all earlier rows along ``order`` (across keys) minus ``delay``; see
+    ``lateness_status``.
+    """
+    from eventflow.operators.windows import floor_to
+
+    marked = running_max(df, time, order, "_max_before")
+    start = floor_to(time, size)
+    return (
+        marked.withColumn("window_start", start)
+        .withColumn(status, lateness_status(F.col("_max_before"), start + F.lit(size), delay, lateness))
+        .drop("_max_before")
+    )

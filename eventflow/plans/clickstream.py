@@ -14,7 +14,7 @@ from eventflow.functions.time import seconds_to_ts, utc_text
 from eventflow.operators.joins import interval_join
 from eventflow.operators.sessions import gap_sessions
 from eventflow.operators.topn import top_n_per_group, top_n_report
-from eventflow.operators.watermark import lateness_status, running_max
+from eventflow.operators.watermark import classify_tumbling, running_max
 from eventflow.operators.windows import floor_to, sliding_count
 from eventflow.sources.tables import ARRIVAL_ORDER, read_table
 
@@ -254,10 +254,8 @@ def classify_late_clicks(clicks: DataFrame, size: int = 10, delay: int = 3, late
     The watermark before a row is the largest ts of all earlier rows in
     arrival order, across keys, minus ``delay``.
     """
-    marked = running_max(clicks, "ts", ARRIVAL_ORDER["user_behavior"], "_max_before")
-    start = floor_to("ts", size)
-    return marked.withColumn("_window_start", start).withColumn(
-        "status", lateness_status(F.col("_max_before"), start + F.lit(size), delay, lateness)
+    return classify_tumbling(clicks, "ts", ARRIVAL_ORDER["user_behavior"], size, delay, lateness).withColumnRenamed(
+        "window_start", "_window_start"
     )
 
 

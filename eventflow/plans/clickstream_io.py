@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.session import job_folder
+from eventflow.sources import files
 from eventflow.sinks.bus import message_log_sink, read_message_log
 from eventflow.sources.tables import read_table
 
@@ -23,21 +24,8 @@ def behavior_csv_line(prefix: str = "") -> Column:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str = BEHAVIOR_SCHEMA, stream: bool = False) -> DataFrame:
-    """Read headerless CSV files by position with a fixed schema (never inferred).
-
-    Empty fields read as NULL; spaces are kept; there is no quoting.
-    """
-    reader = spark.readStream if stream else spark.read
-    return (
-        reader.schema(schema)
-        .option("header", "false")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """Read click records from headerless CSV files by position with the fixed five-field schema."""
+    return files.csv_scan(spark, path, schema, stream)
 
 
 def parse_behavior_csv(values: DataFrame, value: str = "value") -> DataFrame:

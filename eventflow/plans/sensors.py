@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators.counting import count_window, running_max_by
+from eventflow.operators.counting import sliding_count_window as count_windows_sliding
 from eventflow.operators.ingest import parse_delimited, split_accepted
-from eventflow.operators.scan import keyed_scan
 from eventflow.operators.stateful import first_seen, rising_value_alert
 from eventflow.operators.watermark import running_max
 from eventflow.operators.windows import explode_windows, floor_to
@@ -94,21 +95,16 @@ def rising_temperature_alerts(spark: SparkSession, base: str, duration_s: int =
 
 def running_max_reading(spark: SparkSession, base: str) -> DataFrame:
     """For every reading, the sensor's hottest reading so far (earliest on ties)."""
-    r = readings(spark, base)
-    best = F.struct(
-        F.col("temperature").alias("t"),
-        (-F.unix_micros("arrival")).alias("a"),
-        (-F.col("seq")).alias("s"),
-        F.col("seq").alias("seq"),
-        F.col("time_ms").alias("time_ms"),
+    best = running_max_by(
+        readings(spark, base), "sensor_id", F.col("temperature"), ORDER, arrival_bucket(),
+        ["seq", "time_ms", "temperature"], "best",
     )
-    scanned = keyed_scan(r, ["sensor_id"], ORDER, arrival_bucket(), maxes={"_best": best})
-    return scanned.select(
+    return best.select(
         "seq",
         "sensor_id",
-        F.col("_best.seq").alias("max_seq"),
-        F.col("_best.time_ms").alias("max_time_ms"),
-        F.col("_best.t").alias("max_temperature"),
+        F.col("best.seq").alias("max_seq"),
+        F.col("best.time_ms").alias("max_time_ms"),
+        F.col("best.temperature").alias("max_temperature"),
     )
 
 
@@ -131,27 +127,10 @@ SELECT seq, sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY arriva
 """
 
 
-def numbered_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Readings numbered 1, 2, 3, ... per sensor in arrival order."""
-    return keyed_scan(readings(spark, base), ["sensor_id"], ORDER, arrival_bucket(), count="n")
-
-
-def _ordered_sum(values) -> F.Column:
-    # add in reading order so the sum does not depend on task layout
-    return F.aggregate(F.transform(F.sort_array(values), lambda x: x["v"]), F.lit(0.0), lambda a, x: a + x)
-
-
 def count_window_sum(spark: SparkSession, base: str, size: int = 3) -> DataFrame:
     """Sum of each complete block of ``size`` consecutive readings per sensor."""
-    n = numbered_readings(spark, base)
-    blocks = n.groupBy("sensor_id", F.expr(f"(n - 1) div {size} + 1").alias("block_no")).agg(
-        F.count(F.lit(1)).alias("_k"),
-        F.max_by("seq", "n").alias("last_seq"),
-        F.collect_list(F.struct(F.col("n").alias("n"), F.col("temperature").alias("v"))).alias("_vals"),
-    )
-    return blocks.where(F.col("_k") == size).select(
-        "sensor_id", "block_no", "last_seq", _ordered_sum("_vals").alias("temperature_sum")
-    )
+    blocks = count_window(readings(spark, base), "sensor_id", "temperature", ORDER, arrival_bucket(), size)
+    return blocks.select("sensor_id", "block_no", "last_seq", "temperature_sum")
 
 
 COUNT_WINDOW_SUM_SQL = _PARSE_SQL + """
@@ -163,26 +142,9 @@ FROM n GROUP BY sensor_id, (n - 1) // 3 + 1 HAVING count(*) = 3
 
 
 def sliding_count_window(spark: SparkSession, base: str, size: int = 3, slide: int = 2) -> DataFrame:
-    """On every ``slide``-th reading of a sensor, the sum of its last ``size`` readings.
-
-    Each reading is sent to the positions whose window holds it (at most
-    ``ceil(size / slide)``), so every window is one small group.
-    """
-    n = numbered_readings(spark, base)
-    # positions p that are multiples of slide with n <= p <= n + size - 1
-    first = F.expr(f"n + pmod(-n, {slide})")
-    targets = F.sequence(first, F.col("n") + F.lit(size - 1), F.lit(slide))
-    spread = n.where(first <= F.col("n") + F.lit(size - 1)).select(
-        "sensor_id", "n", "temperature", F.explode(targets).alias("position")
-    )
-    grouped = spread.groupBy("sensor_id", "position").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("n").alias("_last"),
-        F.collect_list(F.struct(F.col("n").alias("n"), F.col("temperature").alias("v"))).alias("_vals"),
-    )
-    return grouped.where(F.col("_last") == F.col("position")).select(
-        "sensor_id", "position", F.col("readings").cast("int"), _ordered_sum("_vals").alias("temperature_sum")
-    )
+    """On every ``slide``-th reading of a sensor, the sum of its last ``size`` readings."""
+    windows = count_windows_sliding(readings(spark, base), "sensor_id", "temperature", ORDER, arrival_bucket(), size, slide)
+    return windows.select("sensor_id", "position", "readings", "temperature_sum")
 
 
 SLIDING_COUNT_WINDOW_SQL = _PARSE_SQL + """

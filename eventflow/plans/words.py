@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.text import split_tokens
 from eventflow.operators.scan import keyed_scan
+from eventflow.operators.stateful import flush_on_marker as flush_on_marker_op
 from eventflow.operators.watermark import range_buckets
 from eventflow.operators.windows import floor_to, sliding_count
 from eventflow.sources.tables import read_table
@@ -109,34 +110,8 @@ FROM x GROUP BY ALL
 
 
 def flush_on_marker_of(toks: DataFrame, marker: str = "END") -> DataFrame:
-    """Buffer tokens until ``marker``; each marker with a non-empty buffer emits it.
-
-    The buffer of a marker is every non-marker token since the previous
-    marker, so a running count of markers (one stream, spread over order
-    ranges) numbers the buffers.
-    """
-    is_marker = (F.col("token") == F.lit(marker)).cast("int")
-    ranged = range_buckets(toks.withColumn("_is_marker", is_marker), "arrival")
-    scanned = keyed_scan(ranged, [], TOKEN_ORDER, F.col("_range_bucket"), sums={"_markers": F.col("_is_marker")}).drop(
-        "_range_bucket"
-    )
-    buffered = (
-        scanned.where(F.col("_is_marker") == 0)
-        .groupBy(F.col("_markers").alias("_segment"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*TOKEN_ORDER, "token"))).alias("_toks"),
-        )
-    )
-    markers = scanned.where(F.col("_is_marker") == 1).select(
-        F.col("seq").alias("marker_seq"), F.col("pos").alias("marker_pos"), (F.col("_markers") - 1).alias("_segment")
-    )
-    joined = markers.join(buffered, "_segment")
-    return joined.select(
-        "marker_seq",
-        "marker_pos",
-        F.size("_toks").alias("token_count"),
-        F.array_join(F.transform("_toks", lambda x: F.concat(F.lit(" "), x["token"])), "").alias("text"),
-    )
+    """Marker flushes over the tokens of one stream, in token order."""
+    return flush_on_marker_op(toks, "token", marker, TOKEN_ORDER)
 
 
 def flush_on_marker(spark: SparkSession, base: str) -> DataFrame:
