@@ -13,13 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(r["_r_" + c])
-        cond = part if cond is None else cond & part
-    return left.join(r, cond, "inner").drop(*["_r_" + c for c in cols])
+def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Non-NULL stand-ins for the keys: a filled value and a NULL flag per key.
+
+    Partitioning the windows and joining the summary on these same columns
+    keeps a NULL key as one group and lets the join reuse the window's
+    partitioning instead of shuffling the rows again.
+    """
+    from pyspark.sql.types import BooleanType, NumericType, StringType
+
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, StringType):
+            filler = F.lit("")
+        elif isinstance(dtype, NumericType):
+            filler = F.lit(0).cast(dtype)
+        elif isinstance(dtype, BooleanType):
+            filler = F.lit(False)
+        else:
+            filler = F.lit(0).cast(dtype)
+        df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), filler)).withColumn(f"_kn{i}", F.col(k).isNull())
+        cols += [f"_kv{i}", f"_kn{i}"]
+    return df, cols
 
 
 def keyed_scan(
@@ -40,12 +56,12 @@ def keyed_scan(
     the key's previous row (NULL for its first row).
     """
     sums, maxes, previous = sums or {}, maxes or {}, previous or {}
-    data = df.withColumn("_sb", bucket)
+    data, kcols = _key_columns(df.withColumn("_sb", bucket), keys)
     for name, expr in {**sums, **maxes}.items():
         data = data.withColumn("_v_" + name, expr)
     if previous:
         data = data.withColumn("_prev_src", F.struct(*[e.alias(n) for n, e in previous.items()]))
-    w = Window.partitionBy(*keys, "_sb").orderBy(*order)
+    w = Window.partitionBy(*kcols, "_sb").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = data
     if count:
@@ -62,17 +78,17 @@ def keyed_scan(
     aggs += [F.max("_v_" + n).alias("_bm_" + n) for n in maxes]
     if previous:
         aggs.append(F.max_by("_prev_src", F.struct(*order)).alias("_blast"))
-    summary = data.groupBy(*keys, "_sb").agg(*aggs)
-    ws = Window.partitionBy(*keys).orderBy("_sb")
+    summary = data.groupBy(*kcols, "_sb").agg(*aggs)
+    ws = Window.partitionBy(*kcols).orderBy("_sb")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [*keys, "_sb", F.sum("_bc").over(before).alias("_c_before")]
+    cols = [*kcols, "_sb", F.sum("_bc").over(before).alias("_c_before")]
     cols += [F.sum("_bs_" + n).over(before).alias("_s_before_" + n) for n in sums]
     cols += [F.max("_bm_" + n).over(before).alias("_m_before_" + n) for n in maxes]
     if previous:
         cols.append(F.lag("_blast").over(ws).alias("_p_before"))
     prior = summary.select(*cols)
 
-    out = _null_safe_join(local, prior, [*keys, "_sb"])
+    out = local.join(prior, [*kcols, "_sb"], "inner")
     if count:
         out = out.withColumn(count, F.coalesce(F.col("_c_before"), F.lit(0)) + F.col("_c_local"))
     for name in sums:
@@ -87,5 +103,5 @@ def keyed_scan(
         prev = F.coalesce(F.col("_p_local"), F.col("_p_before"))
         for name in previous:
             out = out.withColumn(name, prev[name])
-    drop = [c for c in out.columns if c.startswith(("_sb", "_v_", "_c_", "_s_", "_m_", "_p_", "_prev_src"))]
+    drop = [c for c in out.columns if c.startswith(("_sb", "_v_", "_c_", "_s_", "_m_", "_p_", "_prev_src", "_kv", "_kn"))]
     return out.drop(*drop)
