@@ -22,8 +22,9 @@ from eventflow.functions.text import search_terms
 def bm25_match(df: DataFrame, key: str, field: str, query: str, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Documents whose ``field`` holds any query term, with their BM25 score: ``(key, score)``.
 
-    The collection statistics (``N``, ``avgdl`` and one document frequency per
-    query term) are a handful of values broadcast back to the scoring step.
+    The collection statistics (``N`` and ``avgdl`` as scalar subqueries, one
+    document frequency per query term as a broadcast table) are a handful of
+    values shipped to the scoring step.
     """
     docs = df.where(F.col(field).isNotNull()).select(key, search_terms(field).alias("_terms"))
     docs = docs.withColumn("_dl", F.size("_terms"))
@@ -34,9 +35,10 @@ def bm25_match(df: DataFrame, key: str, field: str, query: str, k1: float = 1.2,
     )
     hits = tf.where(F.col("_f") > 0)
     df_t = hits.groupBy("_qi").agg(F.count(F.lit(1)).alias("_with_term"))
-    scored = hits.join(F.broadcast(df_t), "_qi").join(F.broadcast(stats), how="inner")
-    idf = F.log(F.lit(1.0) + (F.col("_docs") - F.col("_with_term") + F.lit(0.5)) / (F.col("_with_term") + F.lit(0.5)))
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_dl") / F.col("_avgdl"))
+    scored = hits.join(F.broadcast(df_t), "_qi")
+    n_docs, avgdl = stats.select("_docs").scalar(), stats.select("_avgdl").scalar()
+    idf = F.log(F.lit(1.0) + (n_docs - F.col("_with_term") + F.lit(0.5)) / (F.col("_with_term") + F.lit(0.5)))
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_dl") / avgdl)
     part = idf * F.col("_f") * F.lit(k1 + 1.0) / (F.col("_f") + norm)
     return scored.groupBy(key).agg(F.sum(part).alias("score"))
 

@@ -88,10 +88,8 @@ class MarkerFlushJob(CarriedStateJob):
         if state is not None:
             toks = state.unionByName(toks)
         out = flush_on_marker(toks, "token", self.marker, TOKEN_ORDER)
-        last = toks.where(F.col("token") == self.marker).agg(F.max(F.struct(*TOKEN_ORDER)).alias("_last"))
-        rest = toks.join(F.broadcast(last), how="left").where(
-            F.col("_last").isNull() | (F.struct(*TOKEN_ORDER) > F.col("_last"))
-        ).drop("_last")
+        last = toks.where(F.col("token") == self.marker).select(F.max(F.struct(*TOKEN_ORDER))).scalar()
+        rest = toks.where(last.isNull() | (F.struct(*TOKEN_ORDER) > last))
         return out, rest
 
 
