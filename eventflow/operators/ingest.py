@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import col_of, parse_utc
+from eventflow.functions.time import parse_utc
 
 # Access-log time: day/month/year:hour:minute:second, two digits each, four for the year.
 LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
@@ -44,7 +44,7 @@ def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
 
 # A decimal integer with an optional sign, and a decimal number with an optional fraction.
 INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def trim_spaces(c: Column) -> Column:
@@ -62,7 +62,6 @@ def parse_delimited(
     ``reject_reason``.
     """
     fields = F.split(F.col(line), "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep, -1)
-    out = lines
     checks = [F.size(fields) == len(names)]
     values = {}
     for i, (name, kind) in enumerate(zip(names, kinds)):
@@ -83,16 +82,12 @@ def parse_delimited(
     ok = checks[0]
     for c in checks[1:]:
         ok = ok & F.coalesce(c, F.lit(False))
-    out = out.withColumns(values).withColumn(
+    return lines.withColumns(values).withColumn(
         "reject_reason", F.when(~F.coalesce(ok, F.lit(False)), F.lit("malformed"))
     )
-    return out
 
 
 def split_accepted(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted rows and the rejected rows of a parsed input."""
     return parsed.where(F.col("reject_reason").isNull()), parsed.where(F.col("reject_reason").isNotNull())
 
-
-def col_text(c) -> Column:
-    return col_of(c)
