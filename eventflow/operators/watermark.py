@@ -33,6 +33,16 @@ def _sortable_double(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
+def quantile_cuts(df: DataFrame, column: str, parts: int) -> list[float]:
+    """Sorted distinct cut points cutting ``column`` into about ``parts`` equal ranges (none when empty)."""
+    probs = [i / parts for i in range(1, parts)]
+    if not probs:
+        return []
+    row = df.agg(F.percentile_approx(column, probs, max(10_000, 4 * parts)).alias("q")).first()
+    cuts = row["q"] or []
+    return sorted({float(c) for c in cuts if c is not None and math.isfinite(float(c))})
+
+
 def range_buckets(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
     """Add ``_range_bucket``: ranges of ``column`` of about equal row counts, numbered in order.
 
@@ -42,9 +52,8 @@ def range_buckets(df: DataFrame, column: str, buckets: int | None = None) -> Dat
     spark = df.sparkSession
     n = buckets or max(2, 2 * shuffle_partitions(spark))
     keyed = df.withColumn(_KEY, _sortable_double(df, column))
-    probs = [i / n for i in range(1, n)]
-    cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * n))
-    splits = [-math.inf] + sorted({c for c in cuts if c is not None and math.isfinite(c)}) + [math.inf]
+    cuts = quantile_cuts(keyed, _KEY, n)
+    splits = [-math.inf] + cuts + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
     return bucketizer.transform(keyed).drop(_KEY)
 

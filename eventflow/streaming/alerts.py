@@ -20,8 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.plans.sensors import parse_sensor_lines
 from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.sources.tables import ARRIVAL_ORDER, read_table
+from eventflow.streaming.replay import replay
 
 ALERT_SCHEMA = "sensor_id STRING, armed_at TIMESTAMP, fired_at TIMESTAMP"
 STATE_SCHEMA = "prev DOUBLE, due_us BIGINT"
@@ -99,7 +99,7 @@ def valid_readings(lines: DataFrame) -> DataFrame:
 def rising_value_alert_stream(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Rising-temperature alerts from sensor lines streamed in arrival order, timers included."""
     folder = job_folder(spark, "rising_value_alert_stream", run_id)
-    staged = stage_replay(read_table(spark, base, "sensor_lines"), ARRIVAL_ORDER["sensor_lines"], folder + "/input", chunks)
-    run_alerts(valid_readings(replay_stream(spark, staged, SCHEMAS["sensor_lines"])), folder)
+    replay(read_table(spark, base, "sensor_lines"), ARRIVAL_ORDER["sensor_lines"], folder + "/input", chunks,
+           lambda stream: run_alerts(valid_readings(stream), folder))
     fired = spark.read.schema(ALERT_SCHEMA).parquet(folder + "/alerts")
     return fired.unionByName(pending_alerts(spark, folder))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from eventflow.operators.stateful import flush_on_marker
 from eventflow.plans.words import TOKEN_ORDER, tokens_of
 from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
+from eventflow.sources.tables import ARRIVAL_ORDER, read_table
 from eventflow.streaming.ranking import _latest_before
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.streaming.replay import replay
 
 
 class CarriedStateJob:
@@ -96,16 +96,14 @@ class MarkerFlushJob(CarriedStateJob):
 def web_visit_changelog_stream(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """The per-browser visit-count changelog emitted by a continuous job over visits in seq order."""
     folder = job_folder(spark, "web_visit_changelog", run_id)
-    staged = stage_replay(read_table(spark, base, "web_visits"), ARRIVAL_ORDER["web_visits"], folder + "/input", chunks)
     job = VisitChangelogJob(spark, folder)
-    job.run(replay_stream(spark, staged, SCHEMAS["web_visits"]))
+    replay(read_table(spark, base, "web_visits"), ARRIVAL_ORDER["web_visits"], folder + "/input", chunks, job.run)
     return job.output().select("is_add", "browser", "cnt")
 
 
 def flush_on_marker_stream(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Marker flushes of the text stream as a continuous job whose buffer survives restarts."""
     folder = job_folder(spark, "flush_on_marker", run_id)
-    staged = stage_replay(read_table(spark, base, "word_lines"), ARRIVAL_ORDER["word_lines"], folder + "/input", chunks)
     job = MarkerFlushJob(spark, folder)
-    job.run(replay_stream(spark, staged, SCHEMAS["word_lines"]))
+    replay(read_table(spark, base, "word_lines"), ARRIVAL_ORDER["word_lines"], folder + "/input", chunks, job.run)
     return job.output().select("marker_seq", "marker_pos", "token_count", "text")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from eventflow.operators.topn import top_n_per_group
 from eventflow.operators.windows import sliding_count
 from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
+from eventflow.sources.tables import ARRIVAL_ORDER, read_table
 from eventflow.streaming.ranking import _latest_before
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.streaming.replay import replay
 
 HOUR = 3600
 FIVE_MINUTES = 300
@@ -83,7 +83,6 @@ class ChangelogJob:
 def hot_items_changelog(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Additions and retractions of ranked rows, per micro-batch of the click stream in arrival order."""
     folder = job_folder(spark, "hot_items_changelog", run_id)
-    staged = stage_replay(read_table(spark, base, "user_behavior"), ARRIVAL_ORDER["user_behavior"], folder + "/input", chunks)
     job = ChangelogJob(spark, folder)
-    job.run(replay_stream(spark, staged, SCHEMAS["user_behavior"]))
+    replay(read_table(spark, base, "user_behavior"), ARRIVAL_ORDER["user_behavior"], folder + "/input", chunks, job.run)
     return job.changelog()

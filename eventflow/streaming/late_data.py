@@ -20,7 +20,7 @@ from eventflow.operators.windows import floor_to
 from eventflow.session import job_folder
 from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
 from eventflow.streaming.ranking import FINAL_EMIT, _latest_before
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.streaming.replay import replay
 
 
 class LateDataJob:
@@ -102,9 +102,8 @@ class LateDataJob:
 def late_click_job(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> LateDataJob:
     """Run the late-data job over the click stream in arrival order (10 s windows, 3 s delay, 2 s lateness)."""
     folder = job_folder(spark, "late_clicks", run_id)
-    staged = stage_replay(read_table(spark, base, "user_behavior"), ARRIVAL_ORDER["user_behavior"], folder + "/input", chunks)
     job = LateDataJob(spark, folder, "behavior", "ts", ARRIVAL_ORDER["user_behavior"], 10, 3, 2)
-    job.run(replay_stream(spark, staged, SCHEMAS["user_behavior"]))
+    replay(read_table(spark, base, "user_behavior"), ARRIVAL_ORDER["user_behavior"], folder + "/input", chunks, job.run)
     job.finish()
     return job
 

@@ -18,9 +18,8 @@ from eventflow.operators.joins import as_of_lookup
 from eventflow.session import job_folder
 from eventflow.sources.tables import read_table
 from eventflow.streaming.ranking import _latest_before
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.streaming.replay import replay
 
-UNION_SCHEMA = "side STRING, seq BIGINT, code STRING, name STRING, arrival TIMESTAMP"
 ORDER = ["arrival", "seq"]
 
 
@@ -66,7 +65,6 @@ def interleaved(spark: SparkSession, base: str) -> DataFrame:
 def country_lookup_stream(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Facts enriched from the live update stream, both replayed interleaved by arrival."""
     folder = job_folder(spark, "country_lookup_stream", run_id)
-    staged = stage_replay(interleaved(spark, base), ["arrival"], folder + "/input", chunks)
     job = LookupJob(spark, folder)
-    job.run(replay_stream(spark, staged, UNION_SCHEMA))
+    replay(interleaved(spark, base), ORDER, folder + "/input", chunks, job.run)
     return job.result()

@@ -1,38 +1,48 @@
-"""Replaying a stored table as a stream in its arrival order.
-
-The table is cut into ``chunks`` consecutive ranges of its arrival order
-(approximate quantiles of the first order column) and each range is written
-as one file, range by range, so file modification times follow the order.
-Read back with one file per micro-batch, the stream delivers the rows in
-arrival order across batches; inside a batch the jobs sort by the order
-columns themselves.  Use it to backfill or test a continuous job from
-history; a live job reads its message topic instead.
+"""Replaying a stored table as a stream that arrives over time, in its arrival order.
+
+The table is cut into consecutive ranges of its arrival order (approximate
+quantiles of the first order column).  Each range is appended to a landing
+folder by an ordinary parallel write, and the continuous job is then run
+until it has consumed everything that has landed (``availableNow``), resuming
+from its checkpoint each time.  So every micro-batch holds rows that arrived
+after those of earlier batches, and every replay also exercises the job's
+restart path.  Use it to backfill or test a continuous job from history; a
+live job reads its message topic or landing folder directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.watermark import _sortable_double
+from eventflow.operators.watermark import _sortable_double, quantile_cuts
 
 
-def stage_replay(df: DataFrame, order: list[str], folder: str, chunks: int = 4) -> str:
-    """Write ``df`` as ``chunks`` files in arrival order under ``folder``; returns ``folder``."""
+def arrival_ranges(df: DataFrame, order: list[str], chunks: int) -> list[DataFrame]:
+    """``df`` split into ``chunks`` consecutive ranges of ``order[0]`` of about equal row counts."""
     keyed = df.withColumn("_replay_key", _sortable_double(df, order[0]))
-    cuts = sorted(set(keyed.approxQuantile("_replay_key", [i / chunks for i in range(1, chunks)], 0.001)))
+    cuts = quantile_cuts(keyed, "_replay_key", chunks)
     bounds = [None, *cuts, None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
+    parts = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
         part = keyed
         if lo is not None:
             part = part.where(F.col("_replay_key") >= lo)
         if hi is not None:
             part = part.where(F.col("_replay_key") < hi)
-        part.drop("_replay_key").coalesce(1).write.mode("append").parquet(folder)
-    return folder
+        parts.append(part.drop("_replay_key"))
+    return parts
+
 
+def replay(df: DataFrame, order: list[str], landing: str, chunks: int, consume: Callable[[DataFrame], None]) -> None:
+    """Land ``df`` range by range in ``landing``; after each range, ``consume`` the folder as a stream.
 
-def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The staged files as a stream, one file per micro-batch, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    ``consume`` must run its query to completion (``availableNow``) with a
+    fixed checkpoint, so each call continues where the previous one stopped.
+    """
+    spark = df.sparkSession
+    for part in arrival_ranges(df, order, chunks):
+        part.write.mode("append").parquet(landing)
+        consume(spark.readStream.schema(df.schema).parquet(landing))

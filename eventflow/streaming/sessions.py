@@ -19,8 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.plans.clickstream import ACTIONS
 from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.sources.tables import ARRIVAL_ORDER, read_table
+from eventflow.streaming.replay import replay
 
 SESSION_SCHEMA = "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, n_rows BIGINT, items STRING"
 STATE_SCHEMA = "first_us BIGINT, last_us BIGINT, n BIGINT, items ARRAY<STRING>"
@@ -92,9 +92,11 @@ def open_sessions(spark: SparkSession, folder: str, gap_s: int = 5) -> DataFrame
 def session_join_arrival_stream(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Sessions of views and actions per user, closed after 5 s without arrivals, from the stream in arrival order."""
     folder = job_folder(spark, "session_join_arrival", run_id)
-    staged = stage_replay(read_table(spark, base, "user_behavior"), ARRIVAL_ORDER["user_behavior"], folder + "/input", chunks)
-    clicks = replay_stream(spark, staged, SCHEMAS["user_behavior"])
-    rows = clicks.where((F.col("behavior") == "pv") | F.col("behavior").isin(ACTIONS)).select("user_id", "item_id", "arrival", "seq")
-    run_sessions(rows, folder)
+
+    def consume(clicks: DataFrame) -> None:
+        rows = clicks.where((F.col("behavior") == "pv") | F.col("behavior").isin(ACTIONS))
+        run_sessions(rows.select("user_id", "item_id", "arrival", "seq"), folder)
+
+    replay(read_table(spark, base, "user_behavior"), ARRIVAL_ORDER["user_behavior"], folder + "/input", chunks, consume)
     closed = spark.read.schema(SESSION_SCHEMA).parquet(folder + "/sessions")
     return closed.unionByName(open_sessions(spark, folder))

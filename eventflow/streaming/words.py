@@ -12,15 +12,14 @@ from pyspark.sql.streaming.state import GroupState
 from eventflow.plans.words import tokens_of, word_count_of
 from eventflow.session import job_folder
 from eventflow.sinks.files import bucketed_parquet_sink, bucketed_text_sink
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
-from eventflow.streaming.replay import replay_stream, stage_replay
+from eventflow.sources.tables import ARRIVAL_ORDER, read_table
+from eventflow.streaming.replay import replay
 
 SHANGHAI = "Asia/Shanghai"
 
 
-def _replayed_lines(spark: SparkSession, base: str, folder: str, chunks: int) -> DataFrame:
-    staged = stage_replay(read_table(spark, base, "word_lines"), ARRIVAL_ORDER["word_lines"], folder + "/input", chunks)
-    return replay_stream(spark, staged, SCHEMAS["word_lines"])
+def _replay_lines(spark: SparkSession, base: str, folder: str, chunks: int, consume) -> None:
+    replay(read_table(spark, base, "word_lines"), ARRIVAL_ORDER["word_lines"], folder + "/input", chunks, consume)
 
 
 def run_word_count(stream: DataFrame, folder: str) -> None:
@@ -54,7 +53,7 @@ def current_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Word count as a continuous job over the text stream in arrival order; each word's latest total."""
     folder = job_folder(spark, "word_count_stream", run_id)
-    run_word_count(_replayed_lines(spark, base, folder, chunks), folder)
+    _replay_lines(spark, base, folder, chunks, lambda stream: run_word_count(stream, folder))
     return current_word_counts(spark, folder)
 
 
@@ -62,10 +61,12 @@ def text_bucket_sink(spark: SparkSession, base: str, chunks: int = 4, run_id: st
                      max_records_per_file: int = 10_000) -> DataFrame:
     """Write the text stream unchanged into hourly folders of arrival time in Asia/Shanghai; read it back."""
     folder = job_folder(spark, "text_bucket_sink", run_id)
-    stream = _replayed_lines(spark, base, folder, chunks)
-    query = bucketed_text_sink(stream, folder + "/text", "line", "arrival", SHANGHAI, folder + "/checkpoint",
-                               max_records_per_file)
-    query.awaitTermination()
+
+    def write(stream: DataFrame) -> None:
+        bucketed_text_sink(stream, folder + "/text", "line", "arrival", SHANGHAI, folder + "/checkpoint",
+                           max_records_per_file).awaitTermination()
+
+    _replay_lines(spark, base, folder, chunks, write)
     back = spark.read.schema("value STRING, bucket STRING").option("lineSep", "\n").text(folder + "/text")
     return back.select("bucket", F.col("value").alias("line"))
 
@@ -92,10 +93,12 @@ def running_line_counts(stream: DataFrame) -> DataFrame:
 def word_count_parquet_sink(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Every running count update written to y/m/d/h Parquet folders (Asia/Shanghai arrival); read back."""
     folder = job_folder(spark, "word_count_parquet_sink", run_id)
-    stream = _replayed_lines(spark, base, folder, chunks)
-    query = bucketed_parquet_sink(running_line_counts(stream), folder + "/parquet", "arrival", SHANGHAI,
-                                  folder + "/checkpoint", ["word", "count"])
-    query.awaitTermination()
+
+    def write(stream: DataFrame) -> None:
+        bucketed_parquet_sink(running_line_counts(stream), folder + "/parquet", "arrival", SHANGHAI,
+                              folder + "/checkpoint", ["word", "count"]).awaitTermination()
+
+    _replay_lines(spark, base, folder, chunks, write)
     schema = "word STRING, count BIGINT, y STRING, m STRING, d STRING, h STRING"
     return spark.read.schema(schema).parquet(folder + "/parquet")
 

@@ -4,10 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import sensors
-from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
 from eventflow.streaming import alerts
-from eventflow.streaming.replay import replay_stream, stage_replay
 
 
 def _rows(df):
@@ -21,10 +18,8 @@ def test_stream_equals_batch(spark, folder):
     assert got == _rows(sensors.rising_temperature_alerts(spark, base)) and got
 
 
-def test_restart_keeps_pending_timers(spark, sf001):
-    folder = job_folder(spark, "test-alert-restart")
-    staged = stage_replay(read_table(spark, sf001, "sensor_lines"), ARRIVAL_ORDER["sensor_lines"], folder + "/input", 4)
-    alerts.run_alerts(alerts.valid_readings(replay_stream(spark, staged, SCHEMAS["sensor_lines"])), folder, trigger_once=True)
-    alerts.run_alerts(alerts.valid_readings(replay_stream(spark, staged, SCHEMAS["sensor_lines"])), folder)
-    fired = spark.read.schema(alerts.ALERT_SCHEMA).parquet(folder + "/alerts").unionByName(alerts.pending_alerts(spark, folder))
-    assert _rows(fired) == _rows(sensors.rising_temperature_alerts(spark, sf001))
+@pytest.mark.parametrize("chunks", [1, 6])
+def test_restarts_keep_pending_timers(spark, sf001, chunks):
+    # each landed range is consumed by a restarted query; pending timers live in the checkpoint
+    got = _rows(alerts.rising_value_alert_stream(spark, sf001, chunks=chunks))
+    assert got == _rows(sensors.rising_temperature_alerts(spark, sf001))

@@ -3,10 +3,7 @@ import os
 import pytest
 
 from eventflow.plans import visits, words
-from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
 from eventflow.streaming import carried
-from eventflow.streaming.replay import replay_stream, stage_replay
 from tests.compare import assert_same
 
 
@@ -22,11 +19,6 @@ def test_marker_stream_equals_batch(spark, folder):
     assert assert_same(carried.flush_on_marker_stream(spark, base), base, words.FLUSH_ON_MARKER_SQL) > 0
 
 
-def test_marker_buffer_survives_restart(spark, sf001):
-    folder = job_folder(spark, "test-marker-restart")
-    staged = stage_replay(read_table(spark, sf001, "word_lines"), ARRIVAL_ORDER["word_lines"], folder + "/input", 5)
-    job = carried.MarkerFlushJob(spark, folder)
-    job.run(replay_stream(spark, staged, SCHEMAS["word_lines"]), trigger_once=True)
-    carried.MarkerFlushJob(spark, folder).run(replay_stream(spark, staged, SCHEMAS["word_lines"]))
-    out = job.output().select("marker_seq", "marker_pos", "token_count", "text")
+def test_marker_buffer_survives_restarts(spark, sf001):
+    out = carried.flush_on_marker_stream(spark, sf001, chunks=7)
     assert assert_same(out, sf001, words.FLUSH_ON_MARKER_SQL) > 0

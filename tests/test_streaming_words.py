@@ -3,10 +3,7 @@ import os
 import pytest
 
 from eventflow.plans import words
-from eventflow.session import job_folder
-from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
 from eventflow.streaming import words as sw
-from eventflow.streaming.replay import replay_stream, stage_replay
 from tests.compare import assert_same
 
 
@@ -16,16 +13,8 @@ def test_word_count_stream_equals_batch(spark, folder):
     assert assert_same(sw.word_count_stream(spark, base), base, words.WORD_COUNT_SQL) > 0
 
 
-def test_word_count_stream_resumes(spark, sf001):
-    folder = job_folder(spark, "test-wc-resume")
-    staged = stage_replay(read_table(spark, sf001, "word_lines"), ARRIVAL_ORDER["word_lines"], folder + "/input", 3)
-    first = replay_stream(spark, staged, SCHEMAS["word_lines"])
-    q = sw.word_count_of(sw.tokens_of(first)).writeStream.outputMode("update").foreachBatch(
-        lambda b, i: b.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={i}")
-    ).option("checkpointLocation", folder + "/checkpoint").trigger(once=True).start()
-    q.awaitTermination()
-    sw.run_word_count(replay_stream(spark, staged, SCHEMAS["word_lines"]), folder)
-    assert assert_same(sw.current_word_counts(spark, folder), sf001, words.WORD_COUNT_SQL) > 0
+def test_word_count_stream_with_many_restarts(spark, sf001):
+    assert assert_same(sw.word_count_stream(spark, sf001, chunks=6), sf001, words.WORD_COUNT_SQL) > 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
