@@ -49,10 +49,18 @@ def deliver_exactly_once(stream: DataFrame, folder: str, trigger_once: bool = Fa
     return query
 
 
-def exactly_once_delivery(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
-    """Every distinct (source, offset) of the merged sources, delivered once, read back from the output."""
+def exactly_once_delivery(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
+    """Every distinct (source, offset) of the merged sources, delivered once, read back from the output.
+
+    The records arrive in emission order in ``chunks`` ranges, each consumed
+    by a restarted query that resumes from the checkpoint, so replays by the
+    sources and restarts of the job both add nothing.
+    """
+    from eventflow.streaming.replay import replay
+
     folder = job_folder(spark, "exactly_once_delivery", run_id)
-    deliver_exactly_once(read_table_stream(spark, base, "source_records"), folder)
+    records = read_table(spark, base, "source_records")
+    replay(records, RECORD_ORDER, folder + "/input", chunks, lambda stream: deliver_exactly_once(stream, folder))
     return spark.read.parquet(folder + "/out").select("source", "offset", "key")
 
 
