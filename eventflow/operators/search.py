@@ -22,24 +22,32 @@ from eventflow.functions.text import search_terms
 def bm25_match(df: DataFrame, key: str, field: str, query: str, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Documents whose ``field`` holds any query term, with their BM25 score: ``(key, score)``.
 
-    The collection statistics (``N`` and ``avgdl`` as scalar subqueries, one
-    document frequency per query term as a broadcast table) are a handful of
-    values shipped to the scoring step.
+    The text is tokenized once into a small per-document table (key, term
+    count, count of each query term), which is checkpointed so the collection
+    statistics and the scores are both computed from it instead of from the
+    text.  ``N`` and ``avgdl`` are scalar subqueries; the document frequency
+    of each query term is a table with one row per query term, broadcast to
+    the scoring step.
     """
-    docs = df.where(F.col(field).isNotNull()).select(key, search_terms(field).alias("_terms"))
-    docs = docs.withColumn("_dl", F.size("_terms"))
     query_terms = search_terms(F.lit(query))
-    stats = docs.agg(F.count(F.lit(1)).alias("_docs"), F.avg("_dl").alias("_avgdl"))
-    tf = docs.select(key, "_dl", "_terms", F.posexplode(query_terms).alias("_qi", "_t")).select(
-        key, "_dl", "_qi", F.size(F.filter("_terms", lambda x: x == F.col("_t"))).alias("_f")
+    terms = search_terms(field)
+    per_doc = (
+        df.where(F.col(field).isNotNull())
+        .select(
+            F.col(key),
+            F.size(terms).alias("_dl"),
+            F.transform(query_terms, lambda t: F.size(F.filter(terms, lambda x: x == t))).alias("_f"),
+        )
+        .checkpoint()
     )
-    hits = tf.where(F.col("_f") > 0)
+    n_docs = per_doc.select(F.count(F.lit(1))).scalar()
+    avgdl = per_doc.select(F.avg("_dl")).scalar()
+    hits = per_doc.select(key, "_dl", F.posexplode("_f").alias("_qi", "_tf")).where(F.col("_tf") > 0)
     df_t = hits.groupBy("_qi").agg(F.count(F.lit(1)).alias("_with_term"))
     scored = hits.join(F.broadcast(df_t), "_qi")
-    n_docs, avgdl = stats.select("_docs").scalar(), stats.select("_avgdl").scalar()
     idf = F.log(F.lit(1.0) + (n_docs - F.col("_with_term") + F.lit(0.5)) / (F.col("_with_term") + F.lit(0.5)))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("_dl") / avgdl)
-    part = idf * F.col("_f") * F.lit(k1 + 1.0) / (F.col("_f") + norm)
+    part = idf * F.col("_tf") * F.lit(k1 + 1.0) / (F.col("_tf") + norm)
     return scored.groupBy(key).agg(F.sum(part).alias("score"))
 
 
