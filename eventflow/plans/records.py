@@ -15,6 +15,7 @@ from eventflow.plans.words import tokens_of, word_count_of
 from eventflow.session import job_folder
 from eventflow.sinks.custom import JsonLinesWriter, custom_sink
 from eventflow.sources.counters import counter_batch, counter_stream, prefixed_lines, sequence_source
+from eventflow.sources.generated import sql_insert_pipeline
 from eventflow.sources.tables import read_table, read_table_stream
 
 RECORD_ORDER = ["emitted_at", "source", "offset", "attempt"]
@@ -105,9 +106,11 @@ def datagen_insert(spark: SparkSession, rows: int, run_id: str | None = None) ->
     folder = job_folder(spark, "datagen_insert", run_id)
     suffix = folder.rsplit("/", 1)[-1][:12]
     view, table = f"datagen_{suffix}", f"datagen_sink_{suffix}"
-    spark.sql(GENERATOR_VIEW.format(view=view, rows=int(rows)))
-    spark.sql(SINK_TABLE.format(table=table, location=folder + "/sink"))
-    spark.sql(INSERT.format(table=table, view=view))
+    sql_insert_pipeline(
+        spark,
+        [GENERATOR_VIEW.format(view=view, rows=int(rows)), SINK_TABLE.format(table=table, location=folder + "/sink")],
+        INSERT.format(table=table, view=view),
+    )
     return spark.table(table)
 
 

@@ -64,3 +64,12 @@ def test_csv_round_trip(spark, odd, scratch):
     back = clickstream_io.csv_scan(spark, path)
     src = clicks.select(*clickstream_io.BEHAVIOR_FIELDS)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_datagen_source_rules(spark):
+    from eventflow.sources.generated import datagen_source
+
+    df = datagen_source(spark, 500, seed=3)
+    s = df.agg(F.min("f_sequence"), F.max("f_sequence"), F.countDistinct("f_sequence"), F.min("f_random"),
+               F.max("f_random"), F.min(F.length("f_random_str")), F.max(F.length("f_random_str"))).first()
+    assert (s[0], s[1], s[2]) == (1, 500, 500) and 1 <= s[3] and s[4] <= 1000 and (s[5], s[6]) == (10, 10)
