@@ -30,7 +30,7 @@ def test_matches_sql(spark, job, sql, folder):
 
 
 def apply_model(base_rows, change_rows):
-    """Row-by-row reference of the change log: dicts keyed by doc_id."""
+    """Row-by-row model of the change log: dicts keyed by doc_id."""
     fields = ["name", "age", "salary", "team", "address", "hobbies"]
     docs = {r["doc_id"]: {f: r[f] for f in fields} for r in base_rows}
     seen = set()

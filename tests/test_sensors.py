@@ -27,7 +27,7 @@ def test_matches_sql(spark, job, sql, folder):
 
 
 def alert_model(rows, duration_us, initial=0.0):
-    """Row-by-row reference: rows are (sensor, arrival_us, seq, temperature)."""
+    """Row-by-row model: rows are (sensor, arrival_us, seq, temperature)."""
     out = []
     state = {}
     for sensor, t, _seq, temp in sorted(rows, key=lambda r: (r[1], r[2])):
