@@ -12,7 +12,7 @@ of a micro-batch are overwritten if the batch is replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.watermark import lateness_status, running_max
@@ -58,6 +58,7 @@ class LateDataJob:
             merged = fresh.groupBy(self.key, "_start").agg(
                 F.sum("on_time_count").alias("on_time_count"), F.sum("late_count").alias("late_count")
             ).persist()
+            self._write_firings(classified, merged, prev_counts, max_prev, max_new, batch_id)
             if max_new is not None:
                 expired = F.col("_start") + F.lit(self.size + self.lateness) <= F.lit(max_new - self.delay)
                 merged.where(expired).write.mode("overwrite").parquet(f"{self.folder}/final/emit={batch_id}")
@@ -72,12 +73,59 @@ class LateDataJob:
         finally:
             rows.unpersist()
 
+    def _write_firings(self, classified, merged, prev_counts, max_prev, max_new, batch_id: int) -> None:
+        """Firings of this micro-batch: each window whose end the watermark passed, then one per late row.
+
+        A window's first firing reports its on-time count (complete once the
+        watermark has passed its end); the k-th late row re-fires it with the
+        on-time count plus k.
+        """
+        key = self.key
+        end = F.col("_start") + F.lit(self.size)
+        if max_new is None:
+            return
+        newly = end <= F.lit(max_new - self.delay)
+        if max_prev is not None:
+            newly = newly & (end > F.lit(max_prev - self.delay))
+        first = merged.where(newly & (F.col("on_time_count") > 0)).select(
+            key, "_start", F.lit(0).cast("bigint").alias("late_no"), F.col("on_time_count").alias("count")
+        )
+        late = classified.where(F.col("_status") == "late").withColumn(
+            "_k", F.row_number().over(Window.partitionBy(key, "_start").orderBy(*self.order))
+        )
+        base = merged.select(F.col(key).alias("_bk"), F.col("_start").alias("_bs"), "on_time_count")
+        if prev_counts is not None:
+            before = prev_counts.select(F.col(key).alias("_pk"), F.col("_start").alias("_ps"), F.col("late_count").alias("_prev_late"))
+            base = base.join(before, base["_bk"].eqNullSafe(before["_pk"]) & (base["_bs"] == before["_ps"]), "left")
+        else:
+            base = base.withColumn("_prev_late", F.lit(0).cast("bigint"))
+        joined = late.join(base, late[key].eqNullSafe(base["_bk"]) & (late["_start"] == base["_bs"]))
+        prev_late = F.coalesce(F.col("_prev_late"), F.lit(0))
+        again = joined.select(
+            key, "_start", (prev_late + F.col("_k")).cast("bigint").alias("late_no"),
+            (F.col("on_time_count") + prev_late + F.col("_k")).alias("count"),
+        )
+        first.unionByName(again).write.mode("overwrite").parquet(f"{self.folder}/firings/batch_id={batch_id}")
+
+    def firings(self, to_time) -> DataFrame:
+        """Every firing: window, its number among late re-firings (0 for the first) and the count reported."""
+        out = self.spark.read.parquet(self.folder + "/firings")
+        return out.select(self.key, to_time(F.col("_start")).alias("window_start"), "late_no", "count")
+
     def finish(self) -> None:
         last = _latest_before(self.spark, self.folder + "/meta", FINAL_EMIT)
         if last is None:
             return
         state = self.spark.read.parquet(self.folder + "/state").where(F.col("batch_id") == last).drop("batch_id")
         state.write.mode("overwrite").parquet(f"{self.folder}/final/emit={FINAL_EMIT}")
+        # end of input closes the windows the watermark has not passed: their first firing
+        max_t = self.spark.read.parquet(self.folder + "/meta").where(F.col("batch_id") == last).first()["max_t"]
+        open_windows = state.where(F.col("on_time_count") > 0)
+        if max_t is not None:
+            open_windows = open_windows.where(F.col("_start") + F.lit(self.size) > F.lit(max_t - self.delay))
+        open_windows.select(
+            self.key, "_start", F.lit(0).cast("bigint").alias("late_no"), F.col("on_time_count").alias("count")
+        ).write.mode("overwrite").parquet(f"{self.folder}/firings/batch_id={FINAL_EMIT}")
 
     def run(self, stream: DataFrame, trigger_once: bool = False) -> None:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.folder + "/checkpoint")
