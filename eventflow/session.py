@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "eventflow", master: str | None = None, **conf: str) -> SparkSession:
+def build_session(app_name: str = "eventflow", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces partitions at run time and
-    splits skewed join partitions; Arrow speeds the few pandas steps.
+    splits skewed join partitions; Arrow speeds the few pandas steps.  ``conf``
+    adds or overrides settings, for example ``spark.checkpoint.dir``, which
+    must be given before the session starts.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,7 +32,7 @@ def build_session(app_name: str = "eventflow", master: str | None = None, **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
-    settings.update(conf)
+    settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
