@@ -47,10 +47,14 @@ def range_buckets(df: DataFrame, column: str, buckets: int | None = None) -> Dat
     """Add ``_range_bucket``: ranges of ``column`` of about equal row counts, numbered in order.
 
     The bucket number never decreases as ``column`` grows.  Cut points come from
-    one approximate-quantile pass; their number is ``buckets - 1``.
+    one approximate-quantile pass; their number is ``buckets - 1``.  A
+    single bucket (for inputs known to be small, such as one micro-batch)
+    needs no pass.
     """
     spark = df.sparkSession
     n = buckets or max(2, 2 * shuffle_partitions(spark))
+    if n == 1:
+        return df.withColumn(_BUCKET, F.lit(0.0))
     keyed = df.withColumn(_KEY, _sortable_double(df, column))
     cuts = quantile_cuts(keyed, _KEY, n)
     splits = [-math.inf] + cuts + [math.inf]
@@ -149,3 +153,8 @@ def classify_tumbling(
         .withColumn(status, lateness_status(F.col("_max_before"), start + F.lit(size), delay, lateness))
         .drop("_max_before")
     )
+
+
+def buckets_for_rows(rows: int, rows_per_bucket: int = 500_000) -> int:
+    """How many order ranges to use for ``rows`` rows."""
+    return max(1, -(-rows // rows_per_bucket))
