@@ -43,20 +43,23 @@ def quantile_cuts(df: DataFrame, column: str, parts: int) -> list[float]:
     return sorted({float(c) for c in cuts if c is not None and math.isfinite(float(c))})
 
 
-def range_buckets(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+def range_buckets(df: DataFrame, column: str, buckets: int | None = None, equal_width: bool = False) -> DataFrame:
     """Add ``_range_bucket``: ranges of ``column`` of about equal row counts, numbered in order.
 
     The bucket number never decreases as ``column`` grows.  Cut points come from
-    one approximate-quantile pass; their number is ``buckets - 1``.  A
-    single bucket (for inputs known to be small, such as one micro-batch)
-    needs no pass.
+    one approximate-quantile pass; their number is ``buckets - 1``.  With
+    ``equal_width`` the ranges are equally wide between the minimum and the
+    maximum instead (one cheap pass; fine for a bounded input such as one
+    micro-batch, whose rows may still crowd into one range).
     """
     spark = df.sparkSession
     n = buckets or max(2, 2 * shuffle_partitions(spark))
-    if n == 1:
-        return df.withColumn(_BUCKET, F.lit(0.0))
     keyed = df.withColumn(_KEY, _sortable_double(df, column))
-    cuts = quantile_cuts(keyed, _KEY, n)
+    if equal_width:
+        lo, hi = keyed.agg(F.min(_KEY), F.max(_KEY)).first()
+        cuts = [] if lo is None or hi <= lo else sorted({lo + (hi - lo) * i / n for i in range(1, n)})
+    else:
+        cuts = quantile_cuts(keyed, _KEY, n)
     splits = [-math.inf] + cuts + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
     return bucketizer.transform(keyed).drop(_KEY)
@@ -70,6 +73,7 @@ def running_max(
     inclusive: bool = False,
     buckets: int | None = None,
     first_copy_only: bool = False,
+    equal_width: bool = False,
 ) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over the rows before each row along ``order``.
 
@@ -78,7 +82,7 @@ def running_max(
     NULL when no earlier row has a value.
     """
     value_col = F.col(value) if isinstance(value, str) else value
-    ranged = range_buckets(df.withColumn("_rm_value", value_col), order[0], buckets)
+    ranged = range_buckets(df.withColumn("_rm_value", value_col), order[0], buckets, equal_width)
     frame_end = Window.currentRow if inclusive else -1
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*order)
     local = ranged.withColumn(
@@ -154,7 +158,3 @@ def classify_tumbling(
         .drop("_max_before")
     )
 
-
-def buckets_for_rows(rows: int, rows_per_bucket: int = 500_000) -> int:
-    """How many order ranges to use for ``rows`` rows."""
-    return max(1, -(-rows // rows_per_bucket))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.watermark import buckets_for_rows, lateness_status, running_max
+from eventflow.operators.watermark import lateness_status, running_max
 from eventflow.operators.windows import floor_to
 from eventflow.session import job_folder
 from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
@@ -40,7 +40,7 @@ class LateDataJob:
             batch_max = rows.agg(F.max(self.time)).first()[0]
             known = [v for v in (max_prev, batch_max) if v is not None]
             max_new = max(known) if known else None
-            marked = running_max(rows, self.time, self.order, "_mb", buckets=buckets_for_rows(rows.count()))
+            marked = running_max(rows, self.time, self.order, "_mb", equal_width=True)
             before = F.greatest(F.col("_mb"), F.lit(max_prev).cast("bigint"))
             start = floor_to(self.time, self.size)
             classified = marked.withColumn("_start", start).withColumn(

@@ -46,13 +46,14 @@ def test_keyed_scan_matches_model(spark, rows):
 @given(rows=ROWS)
 def test_running_max_matches_model(spark, rows):
     df = _frame(spark, rows)
-    got = {r.seq: r.mb for r in running_max(df, "v", ["t", "seq"], "mb", buckets=3).collect()}
     order = sorted(range(len(rows)), key=lambda i: (rows[i][1], i))
     expected, best = {}, None
     for i in order:
         expected[i] = best
         best = rows[i][2] if best is None else max(best, rows[i][2])
-    assert got == expected
+    for equal_width in (False, True):
+        got = {r.seq: r.mb for r in running_max(df, "v", ["t", "seq"], "mb", buckets=3, equal_width=equal_width).collect()}
+        assert got == expected
 
 
 @SETTINGS
