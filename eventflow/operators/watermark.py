@@ -60,6 +60,9 @@ def range_buckets(df: DataFrame, column: str, buckets: int | None = None, equal_
         cuts = [] if lo is None or hi <= lo else sorted({lo + (hi - lo) * i / n for i in range(1, n)})
     else:
         cuts = quantile_cuts(keyed, _KEY, n)
+    if not cuts:
+        # empty or single-valued input: one range holds everything
+        return keyed.withColumn(_BUCKET, F.lit(0.0)).drop(_KEY)
     splits = [-math.inf] + cuts + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
     return bucketizer.transform(keyed).drop(_KEY)

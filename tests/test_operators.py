@@ -119,3 +119,12 @@ def test_lateness_fixture(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "seq long, t long")
     got = [r.status for r in classify_tumbling(df, "t", ["seq"], 10, 3, 2).orderBy("seq").collect()]
     assert got == ["on_time", "on_time", "late", "late", "on_time", "dropped"]
+
+
+def test_running_max_on_empty_and_constant_input(spark):
+    empty = spark.createDataFrame([], "k string, t long, v long, seq long")
+    for equal_width in (False, True):
+        assert running_max(empty, "v", ["t", "seq"], "mb", equal_width=equal_width).count() == 0
+    same = spark.createDataFrame([("a", 5, 1, 0), ("a", 5, 2, 1)], "k string, t long, v long, seq long")
+    got = sorted((r.seq, r.mb) for r in running_max(same, "v", ["t", "seq"], "mb", equal_width=True).collect())
+    assert got == [(0, None), (1, 1)]
