@@ -27,8 +27,13 @@ ALERT_SCHEMA = "sensor_id STRING, armed_at TIMESTAMP, fired_at TIMESTAMP"
 STATE_SCHEMA = "prev DOUBLE, due_us BIGINT"
 
 
-def alert_function(duration_us: int, initial: float = 0.0):
-    """The per-sensor step function for ``applyInPandasWithState``."""
+def alert_function(duration_us: int, initial: float = 0.0, processing_time: bool = False):
+    """The per-sensor step function for ``applyInPandasWithState``.
+
+    With ``processing_time`` the pending timer is a processing-time timeout of
+    the remaining duration, for live streams whose ``arrival`` is the time
+    the reading reached the job.
+    """
 
     def fire(sensor: str, due_us: int) -> dict:
         return {
@@ -59,7 +64,10 @@ def alert_function(duration_us: int, initial: float = 0.0):
                 prev = temp
             state.update((prev, due))
             if due is not None:
-                state.setTimeoutTimestamp(due // 1000)
+                if processing_time:
+                    state.setTimeoutDuration(max(1, (due - times[-1]) // 1000))
+                else:
+                    state.setTimeoutTimestamp(due // 1000)
         if out:
             yield pd.DataFrame(out, columns=["sensor_id", "armed_at", "fired_at"])
 
@@ -79,6 +87,24 @@ def run_alerts(readings: DataFrame, folder: str, duration_s: int = 10, trigger_o
     writer.start(folder + "/alerts").awaitTermination()
 
 
+def start_live_alerts(readings: DataFrame, folder: str, duration_s: int = 10, trigger: str = "1 second"):
+    """Run the alert job on a live stream with processing-time timers; returns the running query.
+
+    A timer fires when its duration has passed in processing time, whether or
+    not the sensor sends anything more.
+    """
+    fn = alert_function(duration_s * 1_000_000, processing_time=True)
+    alerts = readings.groupBy("sensor_id").applyInPandasWithState(
+        fn, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    return (
+        alerts.writeStream.format("parquet")
+        .option("checkpointLocation", folder + "/checkpoint")
+        .trigger(processingTime=trigger)
+        .start(folder + "/alerts")
+    )
+
+
 def pending_alerts(spark: SparkSession, folder: str, duration_s: int = 10) -> DataFrame:
     """Timers still pending in the job's state: they fire at end of input."""
     state = spark.read.format("statestore").load(folder + "/checkpoint")

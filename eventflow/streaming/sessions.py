@@ -26,7 +26,7 @@ SESSION_SCHEMA = "user_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP
 STATE_SCHEMA = "first_us BIGINT, last_us BIGINT, n BIGINT, items ARRAY<STRING>"
 
 
-def session_function(gap_us: int):
+def session_function(gap_us: int, processing_time: bool = False):
     def emit(user, first, last, n, items) -> dict:
         return {
             "user_id": user,
@@ -57,7 +57,10 @@ def session_function(gap_us: int):
                 last, n = t, n + 1
                 items.append(v)
             state.update((first, last, n, items))
-            state.setTimeoutTimestamp((last + gap_us) // 1000 + 1)
+            if processing_time:
+                state.setTimeoutDuration(gap_us // 1000)
+            else:
+                state.setTimeoutTimestamp((last + gap_us) // 1000 + 1)
         if out:
             yield pd.DataFrame(out, columns=["user_id", "session_start", "session_end", "n_rows", "items"])
 
@@ -76,6 +79,26 @@ def run_sessions(rows: DataFrame, folder: str, gap_s: int = 5, trigger_once: boo
     writer.start(folder + "/sessions").awaitTermination()
 
 
+def start_live_sessions(rows: DataFrame, folder: str, gap_s: int = 5, trigger: str = "1 second"):
+    """Run the session job on a live stream, closing sessions on processing time.
+
+    ``rows`` carry ``arrival`` as the time each row reached the stream.  A
+    session whose user sends nothing for ``gap_s`` seconds of processing time
+    is closed and emitted by a timer, even when no new input comes.  Returns
+    the running query.
+    """
+    sessions = rows.groupBy("user_id").applyInPandasWithState(
+        session_function(gap_s * 1_000_000, processing_time=True), SESSION_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    return (
+        sessions.writeStream.format("parquet")
+        .option("checkpointLocation", folder + "/checkpoint")
+        .trigger(processingTime=trigger)
+        .start(folder + "/sessions")
+    )
+
+
 def open_sessions(spark: SparkSession, folder: str, gap_s: int = 5) -> DataFrame:
     """Sessions still open in the job's state: they close at end of input."""
     state = spark.read.format("statestore").load(folder + "/checkpoint")
