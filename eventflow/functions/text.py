@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,13 +41,18 @@ def search_terms(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(TERM_PATTERN), 0)
 
 
+@lru_cache(maxsize=256)
+def _same_lower_case(letter: str) -> str:
+    """All letters whose lower case is ``letter``; ignoring case in a pattern would also match look-alikes."""
+    return "".join(c for c in map(chr, range(0x20000)) if c.lower() == letter)
+
+
 def highlight_terms(text: str | Column, term: str, pre: str = "<em>", post: str = "</em>") -> Column:
     """Wrap every run of letters and digits whose lower case equals ``term``.
 
     The run keeps its own case; the rest of the text is unchanged.  The run must
     be maximal, so neighbouring letters or digits prevent a match.
     """
-    import re
-
-    pattern = r"(?iu)(?<![\p{L}\p{Nd}])(" + re.escape(term) + r")(?![\p{L}\p{Nd}])"
+    letters = "".join(f"[{_same_lower_case(c)}]" for c in term)
+    pattern = r"(?<![\p{L}\p{Nd}])(" + letters + r")(?![\p{L}\p{Nd}])"
     return F.regexp_replace(col_of(text), pattern, pre.replace("\\", "\\\\").replace("$", "\\$") + "$1" + post)

@@ -10,14 +10,19 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A timestamp counts microseconds in 64 bits.
+_MOST_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def seconds_to_ts(c: str | Column) -> Column:
-    """Epoch seconds to a timestamp."""
-    return F.timestamp_seconds(col_of(c))
+    """Epoch seconds to a timestamp; NULL for times that no timestamp can hold."""
+    return F.when(col_of(c).between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(col_of(c)))
 
 
 def millis_to_ts(c: str | Column) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(col_of(c))
+    """Epoch milliseconds to a timestamp; NULL for times that no timestamp can hold."""
+    most = _MOST_SECONDS * 1000
+    return F.when(col_of(c).between(-most, most), F.timestamp_millis(col_of(c)))
 
 
 def ts_to_millis(c: str | Column) -> Column:

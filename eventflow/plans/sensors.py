@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.time import millis_to_ts, seconds_to_ts
 from eventflow.operators.counting import count_window, running_max_by
 from eventflow.operators.counting import sliding_count_window as count_windows_sliding
 from eventflow.operators.ingest import parse_delimited, split_accepted
@@ -76,7 +77,7 @@ def computed_event_time(spark: SparkSession, base: str) -> DataFrame:
         "seq",
         F.col("time_ms").alias("ts_v"),
         F.try_multiply(F.col("time_ms"), F.lit(2)).alias("ts_v2"),
-        F.timestamp_seconds(F.expr("(time_ms - pmod(time_ms, 1000)) div 1000")).alias("ts2"),
+        seconds_to_ts(F.expr("time_ms div 1000 - if(time_ms % 1000 < 0, 1, 0)")).alias("ts2"),
     )
 
 
@@ -181,8 +182,8 @@ def sliding_window_members(
     )
     return grouped.select(
         "sensor_id",
-        F.timestamp_millis(F.col("window_end") - size_ms).alias("window_start"),
-        F.timestamp_millis("window_end").alias("window_end"),
+        millis_to_ts(F.col("window_end") - size_ms).alias("window_start"),
+        millis_to_ts("window_end").alias("window_end"),
         F.transform("_m", lambda x: x["time_ms"]).alias("members"),
     )
 

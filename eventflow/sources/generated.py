@@ -16,7 +16,8 @@ def datagen_source(spark: SparkSession, rows: int, low: int = 1, high: int = 100
                    seed: int | None = None) -> DataFrame:
     """``rows`` rows: ``f_sequence`` 1..rows, ``f_random`` in [low, high], ``f_random_str`` of ``text_length`` characters."""
     ids = spark.range(1, rows + 1)
-    random_int = F.uniform(F.lit(low), F.lit(high), seed) if seed is not None else F.uniform(F.lit(low), F.lit(high))
+    bounds = F.lit(low), F.lit(high + 1)  # uniform never draws its upper bound
+    random_int = F.uniform(*bounds, seed) if seed is not None else F.uniform(*bounds)
     random_str = F.randstr(F.lit(text_length), seed) if seed is not None else F.randstr(F.lit(text_length))
     return ids.select(
         F.col("id").cast("int").alias("f_sequence"),

@@ -14,16 +14,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.watermark import _sortable_double, quantile_cuts
 
 
-def arrival_ranges(df: DataFrame, order: list[str], chunks: int) -> list[DataFrame]:
-    """``df`` split into ``chunks`` consecutive ranges of ``order[0]`` of about equal row counts."""
-    keyed = df.withColumn("_replay_key", _sortable_double(df, order[0]))
-    cuts = quantile_cuts(keyed, "_replay_key", chunks)
+def _written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has been completed."""
+    try:
+        spark.read.text(folder + "/_SUCCESS")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def _between(keyed: DataFrame, cuts: list[float]) -> list[DataFrame]:
+    """Consecutive ranges of the replay key, one more than there are cuts."""
     bounds = [None, *cuts, None]
     parts = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -37,12 +47,21 @@ def arrival_ranges(df: DataFrame, order: list[str], chunks: int) -> list[DataFra
 
 
 def replay(df: DataFrame, order: list[str], landing: str, chunks: int, consume: Callable[[DataFrame], None]) -> None:
-    """Land ``df`` range by range in ``landing``; after each range, ``consume`` the folder as a stream.
+    """Land ``df`` range by range below ``landing``; after each range, ``consume`` the folder as a stream.
 
     ``consume`` must run its query to completion (``availableNow``) with a
     fixed checkpoint, so each call continues where the previous one stopped.
+    A replay that is called again with the same folder keeps its ranges and
+    lands only those that are missing, so no row arrives twice.
     """
     spark = df.sparkSession
-    for part in arrival_ranges(df, order, chunks):
-        part.write.mode("append").parquet(landing)
-        consume(spark.readStream.schema(df.schema).parquet(landing))
+    keyed = df.withColumn("_replay_key", _sortable_double(df, order[0]))
+    if not _written(spark, landing + "-cuts"):
+        found = [(float(c),) for c in quantile_cuts(keyed, "_replay_key", chunks)]
+        spark.createDataFrame(found, "cut double").coalesce(1).write.mode("append").parquet(landing + "-cuts")
+    cuts = sorted(r.cut for r in spark.read.schema("cut double").parquet(landing + "-cuts").distinct().collect())
+    for k, part in enumerate(_between(keyed, cuts)):
+        folder = f"{landing}/{k:05d}"
+        if not _written(spark, folder):
+            part.write.mode("append").parquet(folder)
+        consume(spark.readStream.schema(df.schema).parquet(landing + "/*"))

@@ -46,7 +46,7 @@ def session_function(gap_us: int, processing_time: bool = False):
         else:
             rows = pd.concat(list(batches)).sort_values(["arrival", "seq"], kind="stable")
             times = rows["arrival"].astype("datetime64[us]").astype("int64").tolist()
-            values = ["" if pd.isna(v) else str(int(v)) for v in rows["item_id"].tolist()]
+            values = ["" if pd.isna(v) else v for v in rows["item_id"].tolist()]
             first, last, n, items = (state.get[0], state.get[1], state.get[2], list(state.get[3])) if state.exists else (None, None, 0, [])
             for t, v in zip(times, values):
                 if last is not None and t - last > gap_us:
@@ -69,7 +69,8 @@ def session_function(gap_us: int, processing_time: bool = False):
 
 def run_sessions(rows: DataFrame, folder: str, gap_s: int = 5, trigger_once: bool = False) -> None:
     sessions = (
-        rows.withWatermark("arrival", "0 seconds")
+        rows.withColumn("item_id", F.col("item_id").cast("string"))  # a number next to a NULL would lose digits in pandas
+        .withWatermark("arrival", "0 seconds")
         .groupBy("user_id")
         .applyInPandasWithState(session_function(gap_s * 1_000_000), SESSION_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -87,7 +88,7 @@ def start_live_sessions(rows: DataFrame, folder: str, gap_s: int = 5, trigger: s
     is closed and emitted by a timer, even when no new input comes.  Returns
     the running query.
     """
-    sessions = rows.groupBy("user_id").applyInPandasWithState(
+    sessions = rows.withColumn("item_id", F.col("item_id").cast("string")).groupBy("user_id").applyInPandasWithState(
         session_function(gap_s * 1_000_000, processing_time=True), SESSION_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout,
     )
