@@ -6,7 +6,9 @@ and what follows it diverges from what follows its shorter suffix.  A letter is
 from the longest context that is a state, smoothed with the shorter ones.  As contexts must
 hold a set share of all letters, their number has a bound that does not depend on the
 corpus, and the tree can go to every task.  Word counts have no such bound: they stay in
-Spark, and each block of documents is sent the counts of the words it has.
+Spark, and each block of documents is sent the counts of the words it has.  A word's
+probability is its share of all tokens, less a discount; what the discounts leave is dealt
+by the tree, so that a word never seen before gets as much as its spelling deserves.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from pyspark.sql import functions as F
 from eventflow.llm.arrays import slices, span_hashes, texts, word_spans
 from eventflow.llm.tables import read_corpus, stored
 
-DEPTH = 5  # letters of context at most
-SMALLEST_SHARE = 5e-5  # of all letters, that a context must precede; so there are at most DEPTH / SMALLEST_SHARE states
-DIVERGENCE = 12.0  # nats that a state must save over its suffix, on the texts it is learned from
+DEPTH = 6  # letters of context at most
+SMALLEST_SHARE = 2e-5  # of all letters, that a context must precede; so there are at most DEPTH / SMALLEST_SHARE states
+DIVERGENCE = 6.0  # nats that a state must save over its suffix, on the texts it is learned from
+DISCOUNT = 0.75  # of an occurrence, taken from each word for the tree to deal out
 BLOCK_BYTES = 24_000_000
 END_OF_TEXT = 1  # stands for the end of a text among the hashes of words
 
+LN10 = np.log(10)
 _EDGE, _END = 0x20, 0x0A  # before and after a word; after the last one.  Neither occurs in words.
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -134,11 +138,11 @@ def learned_counts(training: DataFrame) -> DataFrame:
             hashes, first, n = np.unique(span_hashes(data, starts, ends), return_index=True, return_counts=True)
             words.append((np.r_[hashes, np.uint64(END_OF_TEXT)], np.r_[n, batch.num_rows]))
             found, depth = grams(data, starts[first], ends[first])
-            weight = np.repeat(n, ends[first] - starts[first] + 1)
+            weight = np.ones(len(found), dtype=np.int64)  # each word once: the tree is for words that counts know little of
             # longest contexts only; shorter ones are summed from them
             packed, weight = summed(found | depth.astype(np.uint64) << np.uint64(56), weight)
             ended = np.uint64(_END | _EDGE << 8)
-            letters.append((np.r_[packed & np.uint64((1 << 56) - 1), ended], np.r_[weight, batch.num_rows], np.r_[(packed >> np.uint64(56)).astype(np.int64), 1]))
+            letters.append((np.r_[packed & np.uint64((1 << 56) - 1), ended], np.r_[weight, 1], np.r_[(packed >> np.uint64(56)).astype(np.int64), 1]))
             size += len(data)
             if size > BLOCK_BYTES:
                 yield from out(words, letters)
@@ -193,6 +197,12 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         keys, n = np.r_[keys[order], np.uint64(2**64 - 1)], np.r_[n[order], 0]
         ended_n = n[np.searchsorted(keys, np.uint64(END_OF_TEXT))] if np.uint64(END_OF_TEXT) in keys[:1] else 0
         ended_log = tree.value.logs(np.array([_END | _EDGE << 8], dtype=np.uint64), np.array([1]))[0]
+        unseen = np.log10(DISCOUNT * kinds / total) if total else 0.0
+
+        def smoothed(c: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+            own = np.log10(np.maximum(c - DISCOUNT, 1e-300) / max(total, 1))
+            return np.where(c > 0, np.logaddexp(own * LN10, (unseen + spelled) * LN10) / LN10, unseen + spelled)
+
         base = lambda c: np.log10((c + 1) / (total + kinds + 1))
         out = []
         for part in slices(block.to_batches(), "text"):
@@ -211,7 +221,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
                 "n_tokens": np.bincount(doc, minlength=part.num_rows) + 1,
                 "n_known": total_of((c > 0).astype(float), float(ended_n > 0)).astype(np.int64),
                 "train_tokens": np.full(part.num_rows, total),
-                "base_score": total_of(base(c), base(ended_n)), "score": total_of(own, ended_log),
+                "base_score": total_of(base(c), base(ended_n)), "score": total_of(smoothed(c, own), smoothed(ended_n, ended_log)),
             }))
         return pa.concat_tables(out)
 
