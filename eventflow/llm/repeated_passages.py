@@ -157,8 +157,8 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     spark = docs.sparkSession
     doc = F.coalesce("doc_id", F.lit(_NO_ID))
     # the texts are dealt out once, and all three steps use them from there
-    placed = docs.select(doc.alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(shuffle_partitions(spark), "doc")
-    placed = placed.withColumn("version", version(F.col("text")))
+    placed = docs.select(doc.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    placed = placed.withColumn("version", version(F.col("text"))).repartition(shuffle_partitions(spark), "doc", "version")
     keys = docs.select(doc.alias("doc"), text_key(F.col("text")).alias("key"), version(F.coalesce("text", F.lit(""))).alias("version"))
     firsts = keys.groupBy("key").agg(F.min("doc").alias("first"))
     copies = keys.join(firsts, "key").filter("doc <> first").select("doc", "version", F.lit(True).alias("copy")).distinct()
@@ -197,7 +197,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             )
 
     marked = placed.join(repeated, ["doc", "version"], "left").join(copies, ["doc", "version"], "left")
-    return marked.select("doc_id", "text", "repeated", "copy").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return marked.select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "text", "repeated", "copy").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
