@@ -25,10 +25,6 @@ def millis_to_ts(c: str | Column) -> Column:
     return F.when(col_of(c).between(-most, most), F.timestamp_millis(col_of(c)))
 
 
-def ts_to_millis(c: str | Column) -> Column:
-    return F.unix_millis(col_of(c))
-
-
 def utc_text(c: str | Column, fmt: str) -> Column:
     """Render a timestamp as text in UTC, whatever the session zone."""
     return F.date_format(F.to_utc_timestamp(col_of(c), F.current_timezone()), fmt)

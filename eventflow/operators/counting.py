@@ -1,7 +1,7 @@
 """Row-count windows and running aggregates per key along an arrival order.
 
 All of them number or accumulate a key's rows with ``keyed_scan``, which
-spreads a hot key over (key, time bucket) tasks, and then group small,
+spreads a hot key over (key, order range) tasks, and then group small,
 bounded sets of rows.
 """
 
@@ -13,16 +13,6 @@ from pyspark.sql import functions as F
 from eventflow.operators.scan import keyed_scan
 
 
-def running_sum(df: DataFrame, key: str, value: Column, order: list[str], bucket: Column, name: str = "total") -> DataFrame:
-    """Every prefix total of ``value`` per key (one row out per row in)."""
-    return keyed_scan(df, [key], order, bucket, sums={name: value})
-
-
-def running_fold(df: DataFrame, key: str, value: Column, order: list[str], bucket: Column, seed, name: str = "folded") -> DataFrame:
-    """A running fold by addition that applies ``seed`` once per key."""
-    return running_sum(df, key, value, order, bucket, "_fold").withColumn(name, F.lit(seed) + F.col("_fold")).drop("_fold")
-
-
 def _as_number(df: DataFrame, column: str) -> Column:
     from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -31,14 +21,14 @@ def _as_number(df: DataFrame, column: str) -> Column:
     return F.col(column)
 
 
-def running_max_by(df: DataFrame, key: str, by: Column, order: list[str], bucket: Column, fields: list[str], name: str = "best") -> DataFrame:
+def running_max_by(df: DataFrame, key: str, by: Column, order: list[str], fields: list[str], name: str = "best") -> DataFrame:
     """For every row, the whole earlier-or-current row of its key with the largest ``by``; the first wins ties.
 
     ``name`` is a struct of ``fields`` of that row.
     """
     earliest_first = [(-_as_number(df, c)).alias("_o" + str(i)) for i, c in enumerate(order)]
     rank = F.struct(by.alias("_by"), *earliest_first, *[F.col(f).alias(f) for f in fields])
-    out = keyed_scan(df, [key], order, bucket, maxes={"_best": rank})
+    out = keyed_scan(df, [key], order, maxes={"_best": rank})
     return out.withColumn(name, F.struct(*[F.col("_best." + f).alias(f) for f in fields])).drop("_best")
 
 
@@ -47,13 +37,13 @@ def _ordered_sum(values: Column) -> Column:
     return F.aggregate(F.transform(F.sort_array(values), lambda x: x["v"]), F.lit(0.0), lambda a, x: a + x)
 
 
-def count_window(df: DataFrame, key: str, value: str, order: list[str], bucket: Column, size: int,
+def count_window(df: DataFrame, key: str, value: str, order: list[str], size: int,
                  last: str = "seq") -> DataFrame:
     """Sum of every complete block of ``size`` consecutive rows per key; an incomplete tail emits nothing.
 
     Returns ``(key, block_no, last_<last>, <value>_sum)`` where ``last`` names a column of the block's last row.
     """
-    n = keyed_scan(df, [key], order, bucket, count="_n")
+    n = keyed_scan(df, [key], order, count="_n")
     blocks = n.groupBy(key, F.expr(f"(_n - 1) div {size} + 1").alias("block_no")).agg(
         F.count(F.lit(1)).alias("_k"),
         F.max_by(last, "_n").alias("last_" + last),
@@ -62,7 +52,7 @@ def count_window(df: DataFrame, key: str, value: str, order: list[str], bucket:
     return blocks.where(F.col("_k") == size).select(key, "block_no", "last_" + last, _ordered_sum("_vals").alias(value + "_sum"))
 
 
-def sliding_count_window(df: DataFrame, key: str, value: str, order: list[str], bucket: Column, size: int,
+def sliding_count_window(df: DataFrame, key: str, value: str, order: list[str], size: int,
                          slide: int) -> DataFrame:
     """On every ``slide``-th row of a key, the sum of its last ``size`` rows.
 
@@ -70,7 +60,7 @@ def sliding_count_window(df: DataFrame, key: str, value: str, order: list[str],
     ``ceil(size / slide)``), so every window is one small group.  Returns
     ``(key, position, readings, <value>_sum)``.
     """
-    n = keyed_scan(df, [key], order, bucket, count="_n")
+    n = keyed_scan(df, [key], order, count="_n")
     first = F.expr(f"_n + pmod(-_n, {slide})")
     spread = n.where(first <= F.col("_n") + F.lit(size - 1)).select(
         key, "_n", value, F.explode(F.sequence(first, F.col("_n") + F.lit(size - 1), F.lit(slide))).alias("position")

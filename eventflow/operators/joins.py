@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import col_of
+from eventflow.operators.scan import keyed_scan
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: Column, extra: Column | None = None, how: str = "inner") -> DataFrame:
@@ -49,27 +50,6 @@ def interval_join(
     return left_b.join(right_b, cond, "inner").drop("_jb", "_rk")
 
 
-def versions(updates: DataFrame, key: str | Column, order: list[str], value: str) -> DataFrame:
-    """Validity ranges of keyed updates: ``(_key, valid_from, valid_to, value)``.
-
-    An update is current for facts whose first order value lies in
-    ``(valid_from, valid_to]``; ``valid_to`` is the next update's first order
-    value, NULL for the last one.  Exact re-deliveries give an empty range.
-    """
-    first = order[0]
-    w = Window.partitionBy("_key").orderBy(*order)
-    return (
-        updates.withColumn("_key", col_of(key))
-        .where(F.col("_key").isNotNull())
-        .select(
-            "_key",
-            F.col(first).alias("valid_from"),
-            F.lead(first).over(w).alias("valid_to"),
-            F.col(value),
-        )
-    )
-
-
 def as_of_lookup(
     facts: DataFrame,
     updates: DataFrame,
@@ -78,32 +58,22 @@ def as_of_lookup(
     fact_time: str,
     order: list[str],
     value: str,
-    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Give each fact the ``value`` of the latest update of its key strictly before it.
 
     Updates are ordered by ``order`` (first column comparable with
-    ``fact_time``).  Facts with no earlier update are dropped.  The update
-    history becomes validity ranges; when it holds at most
-    ``max_broadcast_rows`` ranges it is broadcast to every task (no shuffle of
-    the facts), otherwise the join is partitioned by key and adaptive
-    execution splits a hot key's facts.  Returns the fact columns plus
-    ``value``.
+    ``fact_time``).  Facts with no earlier update are dropped, and so are
+    facts and updates without a key or time.  Both sides are merged in time
+    order, facts first at equal times, and the last update is carried forward,
+    so the work grows with the rows of both sides and not with their pairs.
+    Returns the fact columns plus ``value``.
     """
-    ranges = versions(updates, update_key, order, value).select(
-        F.col("_key").alias("_v_key"),
-        F.col("valid_from").alias("_v_from"),
-        F.col("valid_to").alias("_v_to"),
-        F.col(value).alias("_v_value"),
-    )
-    t = F.col(fact_time)
-    keyed = facts.withColumn("_fkey", col_of(fact_key))
-    if ranges.count() <= max_broadcast_rows:
-        ranges = F.broadcast(ranges)
-    cond = (
-        (F.col("_fkey") == F.col("_v_key"))
-        & (t > F.col("_v_from"))
-        & (F.col("_v_to").isNull() | (t <= F.col("_v_to")))
+    update = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(value).alias("value"))
+    changes = updates.select(col_of(update_key).alias("_key"), F.col(order[0]).alias("_time"), F.lit(1).alias("_side"), update.alias("_update"))
+    asked = facts.select(
+        col_of(fact_key).alias("_key"), F.col(fact_time).alias("_time"), F.lit(0).alias("_side"), F.struct(*facts.columns).alias("_fact")
     )
-    joined = keyed.join(ranges, cond, "inner")
-    return joined.select(*facts.columns, F.col("_v_value").alias(value))
+    merged = changes.unionByName(asked, allowMissingColumns=True).where("_key IS NOT NULL AND _time IS NOT NULL")
+    carried = keyed_scan(merged, ["_key"], ["_time", "_side"], maxes={"_latest": F.col("_update")})
+    found = carried.where("_side = 0 AND _latest IS NOT NULL")
+    return found.select("_fact.*", F.col("_latest.value").alias(value))

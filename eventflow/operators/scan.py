@@ -1,9 +1,10 @@
-"""Running aggregates per key along an order, spread over (key, time bucket) tasks.
+"""Running aggregates per key along an order, spread over (key, order range) tasks.
 
 A window partitioned by key alone would put every row of a hot key in one
 task.  ``keyed_scan`` computes each aggregate inside (key, bucket)
-partitions, where ``bucket`` is a coarse range of the order (for example the
-hour of arrival), then adds what all earlier buckets of the key contribute.
+partitions, where the buckets are ranges of the order with about as many rows
+each, then adds what all earlier buckets of the key contribute.  So no task's
+share grows with the rows of one key.
 The per-bucket summary has one row per (key, bucket), far fewer than rows.
 """
 
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.watermark import range_buckets
+
 
 def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """Non-NULL stand-ins for the keys: a filled value and a NULL flag per key.
@@ -42,7 +45,7 @@ def keyed_scan(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    bucket: Column,
+    bucket: Column | None = None,
     count: str | None = None,
     sums: dict[str, Column] | None = None,
     maxes: dict[str, Column] | None = None,
@@ -50,13 +53,18 @@ def keyed_scan(
 ) -> DataFrame:
     """Add running aggregates per ``keys`` along ``order`` (inclusive of the row).
 
-    ``bucket`` must never decrease along ``order`` within a key.  ``count``
+    ``bucket`` must never decrease along ``order`` within a key; by default it is
+    a range of the first order column that holds its share of all rows.  ``count``
     names a 1-based row number; ``sums`` and ``maxes`` map output names to
     expressions; ``previous`` maps output names to expressions evaluated on
     the key's previous row (NULL for its first row).
     """
     sums, maxes, previous = sums or {}, maxes or {}, previous or {}
-    data, kcols = _key_columns(df.withColumn("_sb", bucket), keys)
+    if bucket is None:
+        df = range_buckets(df, order[0]).withColumnRenamed("_range_bucket", "_sb")
+    else:
+        df = df.withColumn("_sb", bucket)
+    data, kcols = _key_columns(df, keys)
     for name, expr in {**sums, **maxes}.items():
         data = data.withColumn("_v_" + name, expr)
     if previous:

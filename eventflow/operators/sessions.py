@@ -2,7 +2,7 @@
 
 A session is a run of a key's rows, in time order, in which consecutive rows
 are at most ``gap`` apart.  Rows are first sessionised inside (key, time
-bucket) partitions, so a hot key is spread over many tasks; the resulting
+range) partitions, so a hot key is spread over many tasks; the resulting
 sub-sessions, far fewer than rows, are then chained across bucket edges per
 key.  A sub-session joins the previous one when the gap between them is at
 most ``gap``.
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import col_of
+from eventflow.operators.watermark import range_buckets
 
 
 def gap_sessions(
@@ -23,13 +24,13 @@ def gap_sessions(
     tiebreak: str,
     gap: int,
     value: str | Column,
-    bucket: int,
+    bucket: int | None = None,
     sep: str = "\t",
 ) -> DataFrame:
     """One row per (key, session): ``first_t``, ``last_t``, ``n_rows`` and ``values``.
 
     ``time`` is an integer column (any unit); ``gap`` and ``bucket`` are in the
-    same unit.  ``values`` joins ``value`` (text, NULL as empty) of the
+    same unit; without ``bucket`` the ranges hold about equal numbers of rows.  ``values`` joins ``value`` (text, NULL as empty) of the
     session's rows in (time, tiebreak) order with ``sep``.
     """
     rows = df.select(
@@ -37,7 +38,11 @@ def gap_sessions(
         col_of(time).alias("_t"),
         F.col(tiebreak).alias("_o"),
         F.coalesce(col_of(value).cast("string"), F.lit("")).alias("_v"),
-    ).withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket)))
+    )
+    if bucket is None:
+        rows = range_buckets(rows, "_t").withColumnRenamed("_range_bucket", "_b")
+    else:
+        rows = rows.withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket)))
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_o")
     starts = F.when(F.lag("_t").over(w).isNull() | (F.col("_t") - F.lag("_t").over(w) > gap), 1).otherwise(0)
     sub = (

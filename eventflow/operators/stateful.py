@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.scan import keyed_scan
+from eventflow.operators.watermark import range_buckets
 
 
 def rising_value_alert(
@@ -15,7 +16,7 @@ def rising_value_alert(
     value: str,
     order: list[str],
     duration_us: int,
-    bucket: Column,
+    bucket: Column | None = None,
     initial: float = 0.0,
 ) -> DataFrame:
     """Alerts for values that keep rising for ``duration_us`` microseconds of ``time``.
@@ -33,6 +34,8 @@ def rising_value_alert(
     the run if that fall comes before its deadline.  Returns
     ``(key, armed_at, fired_at)``.
     """
+    if bucket is None:
+        df, bucket = range_buckets(df, order[0]), F.col("_range_bucket")
     scanned = keyed_scan(
         df.withColumn("_t", F.unix_micros(F.col(time))),
         [key],
@@ -101,8 +104,6 @@ def flush_on_marker(df: DataFrame, value: str, marker: str, order: list[str]) ->
     numbers the buffers.  Returns ``(marker_<order[1]>, marker_<order[2]>,
     token_count, text)`` with ``text`` each value preceded by one space.
     """
-    from eventflow.operators.watermark import range_buckets
-
     is_marker = (F.col(value) == F.lit(marker)).cast("int")
     ranged = range_buckets(df.withColumn("_is_marker", is_marker), order[0])
     scanned = keyed_scan(ranged, [], order, F.col("_range_bucket"), sums={"_markers": F.col("_is_marker")}).drop(

@@ -1,20 +1,11 @@
-"""Row-level transforms: projections, filters, expansions and two-stream maps."""
+"""Expansions of single rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *exprs: Column | str) -> DataFrame:
-    """Select expressions; constants fold at planning time."""
-    return df.select(*exprs)
-
-
-def filter_events(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
 def iterate_countdown(df: DataFrame, value: str) -> DataFrame:
     """Feed positive values back through ``v - 1`` until zero: one row per value on the way.
 
@@ -22,21 +13,3 @@ def iterate_countdown(df: DataFrame, value: str) -> DataFrame:
     expands to ``value, value - 1, ..., 1`` in a single step.
     """
     return df.where(F.col(value) > 0).withColumn("value", F.explode(F.sequence(F.col(value), F.lit(1), F.lit(-1))))
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Merge same-shaped inputs, keeping duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def co_map(left: DataFrame, right: DataFrame, f: Column, g: Column, name: str = "value") -> DataFrame:
-    """Map two differently typed inputs to one column and merge them."""
-    return left.select(f.alias(name)).unionByName(right.select(g.alias(name)))
-
-
-def co_flat_map(left: DataFrame, right: DataFrame, f: Column, g: Column, name: str = "value") -> DataFrame:
-    """Flat-map two inputs (``f`` and ``g`` give arrays) to one column and merge them."""
-    return left.select(F.explode(f).alias(name)).unionByName(right.select(F.explode(g).alias(name)))

@@ -65,7 +65,8 @@ def range_buckets(df: DataFrame, column: str, buckets: int | None = None, equal_
         return keyed.withColumn(_BUCKET, F.lit(0.0)).drop(_KEY)
     splits = [-math.inf] + cuts + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
-    return bucketizer.transform(keyed).drop(_KEY)
+    # rows without a value sort first
+    return bucketizer.transform(keyed).withColumn(_BUCKET, F.when(F.col(_KEY).isNull(), -1.0).otherwise(F.col(_BUCKET))).drop(_KEY)
 
 
 def running_max(
@@ -117,15 +118,6 @@ def running_max(
     )
 
 
-def watermark(df: DataFrame, time: str | Column, order: list[str], delay, name: str = "watermark") -> DataFrame:
-    """Watermark after each row: the largest ``time`` so far along ``order`` minus ``delay``.
-
-    ``delay`` has the type of ``time`` (a number, or an interval for timestamps).
-    """
-    out = running_max(df, time, order, "_wm_max", inclusive=True)
-    return out.withColumn(name, F.col("_wm_max") - F.lit(delay)).drop("_wm_max")
-
-
 def lateness_status(max_before: Column, window_end: Column, delay, lateness) -> Column:
     """Status of a row for one window, given the largest event time before it.
 

@@ -42,27 +42,17 @@ def sliding_count(
 
     Rows are first counted per pane (width ``gcd(size, slide)``), so a key seen
     many times within a pane is expanded into its ``size / slide`` windows
-    once, not once per row.  Both aggregations combine map-side before their
-    shuffle.
+    once, not once per row.  Panes are brought together by key before they are
+    expanded, so the windows themselves are never shuffled.
     """
     pane = gcd(size, slide)
     panes = df.groupBy(*keys, floor_to(time, pane).alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+    if keys:
+        panes = panes.repartition(*keys)
     expanded = panes.select(*keys, F.explode(window_ends("_pane", size, slide)).alias(end_name), "_n")
     return expanded.groupBy(*keys, end_name).agg(F.sum("_n").alias(count_name))
 
 
-def tumbling_count(
-    df: DataFrame, keys: list[str], time: str | Column, size: int, count_name: str = "count"
-) -> DataFrame:
-    """Rows per key and tumbling window, with ``window_start`` and ``window_end`` in the time unit."""
-    start = floor_to(time, size)
-    return (
-        df.groupBy(*keys, start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .withColumn("window_end", F.col("window_start") + F.lit(size))
-    )
-
-
 def explode_windows(df: DataFrame, time: str | Column, size: int, slide: int, end_name: str = "window_end") -> DataFrame:
     """One row per (row, window holding it)."""
     return df.withColumn(end_name, F.explode(window_ends(time, size, slide)))

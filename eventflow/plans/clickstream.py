@@ -200,7 +200,7 @@ def _session_input(clicks: DataFrame) -> DataFrame:
 def session_join(spark: SparkSession, base: str, gap: int = 5) -> DataFrame:
     """Shared event-time sessions of a user's views and actions, closed by ``gap`` s without rows."""
     clicks = _session_input(read_table(spark, base, "user_behavior"))
-    s = gap_sessions(clicks, "user_id", "ts", "seq", gap, "item_id", bucket=HOUR)
+    s = gap_sessions(clicks, "user_id", "ts", "seq", gap, "item_id")
     return s.select(
         "user_id",
         seconds_to_ts("first_t").alias("session_start"),
@@ -226,7 +226,7 @@ def session_join_arrival(spark: SparkSession, base: str, gap_seconds: int = 5) -
     """The shared-session join on arrival (processing) time, microsecond precision."""
     clicks = _session_input(read_table(spark, base, "user_behavior"))
     gap = gap_seconds * 1_000_000
-    s = gap_sessions(clicks, "user_id", F.unix_micros("arrival"), "seq", gap, "item_id", bucket=HOUR * 1_000_000)
+    s = gap_sessions(clicks, "user_id", F.unix_micros("arrival"), "seq", gap, "item_id")
     return s.select(
         "user_id",
         F.timestamp_micros("first_t").alias("session_start"),

@@ -15,19 +15,13 @@ from eventflow.operators.counting import sliding_count_window as count_windows_s
 from eventflow.operators.ingest import parse_delimited, split_accepted
 from eventflow.operators.stateful import first_seen, rising_value_alert
 from eventflow.operators.watermark import running_max
-from eventflow.operators.windows import explode_windows, floor_to
+from eventflow.operators.windows import explode_windows
 from eventflow.sources.tables import ARRIVAL_ORDER, read_table
 
 ORDER = ARRIVAL_ORDER["sensor_lines"]
-HOUR_US = 3_600_000_000
 READING_COLUMNS = ["seq", "arrival", "sensor_id", "time_ms", "temperature"]
 
 
-def arrival_bucket():
-    """Hour of arrival: the coarse order range used to spread a hot sensor over tasks."""
-    return floor_to(F.unix_micros("arrival"), HOUR_US)
-
-
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """Readings parsed from ``sensor_id,time_ms,temperature`` lines, with ``reject_reason``."""
     return parse_delimited(lines, "line", ["sensor_id", "time_ms", "temperature"], ["text", "long", "double"])
@@ -89,7 +83,7 @@ SELECT seq, time_ms AS ts_v, time_ms * 2 AS ts_v2, make_timestamp(((time_ms - ((
 def rising_temperature_alerts(spark: SparkSession, base: str, duration_s: int = 10) -> DataFrame:
     """Alerts for temperatures that keep rising for 10 s of arrival time without a fall."""
     alerts = rising_value_alert(
-        readings(spark, base), "sensor_id", "arrival", "temperature", ORDER, duration_s * 1_000_000, arrival_bucket()
+        readings(spark, base), "sensor_id", "arrival", "temperature", ORDER, duration_s * 1_000_000
     )
     return alerts
 
@@ -97,7 +91,7 @@ def rising_temperature_alerts(spark: SparkSession, base: str, duration_s: int =
 def running_max_reading(spark: SparkSession, base: str) -> DataFrame:
     """For every reading, the sensor's hottest reading so far (earliest on ties)."""
     best = running_max_by(
-        readings(spark, base), "sensor_id", F.col("temperature"), ORDER, arrival_bucket(),
+        readings(spark, base), "sensor_id", F.col("temperature"), ORDER,
         ["seq", "time_ms", "temperature"], "best",
     )
     return best.select(
@@ -130,7 +124,7 @@ SELECT seq, sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY arriva
 
 def count_window_sum(spark: SparkSession, base: str, size: int = 3) -> DataFrame:
     """Sum of each complete block of ``size`` consecutive readings per sensor."""
-    blocks = count_window(readings(spark, base), "sensor_id", "temperature", ORDER, arrival_bucket(), size)
+    blocks = count_window(readings(spark, base), "sensor_id", "temperature", ORDER, size)
     return blocks.select("sensor_id", "block_no", "last_seq", "temperature_sum")
 
 
@@ -144,7 +138,7 @@ FROM n GROUP BY sensor_id, (n - 1) // 3 + 1 HAVING count(*) = 3
 
 def sliding_count_window(spark: SparkSession, base: str, size: int = 3, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the sum of its last ``size`` readings."""
-    windows = count_windows_sliding(readings(spark, base), "sensor_id", "temperature", ORDER, arrival_bucket(), size, slide)
+    windows = count_windows_sliding(readings(spark, base), "sensor_id", "temperature", ORDER, size, slide)
     return windows.select("sensor_id", "position", "readings", "temperature_sum")
 
 

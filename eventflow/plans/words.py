@@ -13,11 +13,10 @@ from eventflow.functions.text import split_tokens
 from eventflow.operators.scan import keyed_scan
 from eventflow.operators.stateful import flush_on_marker as flush_on_marker_op
 from eventflow.operators.watermark import range_buckets
-from eventflow.operators.windows import floor_to, sliding_count
+from eventflow.operators.windows import sliding_count
 from eventflow.sources.tables import read_table
 
 TOKEN_ORDER = ["arrival", "seq", "pos"]
-HOUR_US = 3_600_000_000
 
 
 def tokens_of(lines: DataFrame, separators: str = " ,") -> DataFrame:
@@ -60,13 +59,9 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 WORD_COUNT_SQL = _TOKENS_SQL + "SELECT token AS word, count(*) AS count FROM tk GROUP BY token"
 
 
-def _arrival_hour():
-    return floor_to(F.unix_micros("arrival"), HOUR_US)
-
-
 def running_counts(spark: SparkSession, base: str) -> DataFrame:
     toks = tokens(spark, base).withColumnRenamed("token", "word")
-    return keyed_scan(toks, ["word"], TOKEN_ORDER, _arrival_hour(), count="count")
+    return keyed_scan(toks, ["word"], TOKEN_ORDER, count="count")
 
 
 def running_word_count(spark: SparkSession, base: str) -> DataFrame:

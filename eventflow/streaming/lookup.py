@@ -5,8 +5,7 @@ lookup state is the latest update of every code (one row per code); it is
 kept per micro-batch id under the job folder.  In each micro-batch the facts
 are matched against that state plus the batch's own updates with the as-of
 rule (latest update strictly before the fact), and the state is advanced.  A
-fact that finds no update is dropped and never revisited.  The state is
-broadcast to every task when its size allows.
+fact that finds no update is dropped and never revisited.
 """
 
 from __future__ import annotations

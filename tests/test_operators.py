@@ -73,7 +73,9 @@ def test_sliding_count_matches_model(spark, rows):
 @given(rows=ROWS)
 def test_gap_sessions_match_model(spark, rows):
     df = _frame(spark, rows).where("k IS NOT NULL")
-    got = sorted((r.k, r.first_t, r.last_t, r.n_rows, r["values"]) for r in gap_sessions(df, "k", "t", "seq", 3, "v", bucket=8).collect())
+    found = [gap_sessions(df, "k", "t", "seq", 3, "v", bucket=bucket).collect() for bucket in (8, None)]
+    got, by_rows = (sorted((r.k, r.first_t, r.last_t, r.n_rows, r["values"]) for r in rows) for rows in found)
+    assert by_rows == got
     expected = []
     for key in {k for k, _, _ in rows if k is not None}:
         mine = sorted((t, i, v) for i, (k, t, v) in enumerate(rows) if k == key)

@@ -36,3 +36,9 @@ def test_hot_items_scan_is_pruned_and_filtered(spark, sf0001):
 def test_join_filter_reaches_both_scans(spark, sf0001):
     text = plan_text(relational.customer_order_join(spark, sf0001))
     assert "LessThan(c_custkey,1000)" in text and "LessThan(o_custkey,1000)" in text
+
+
+def test_windows_are_counted_where_panes_are_expanded(spark, sf0001):
+    text = plan_text(clickstream.item_window_counts(spark, sf0001))
+    assert "Generate explode" in text
+    assert "Exchange" not in text[: text.index("Generate explode")]

@@ -42,6 +42,26 @@ def test_as_of_fixture(spark):
     updates = spark.createDataFrame([(2, "CN", "China", t(2)), (4, "CN", "PRC", t(4))], "seq long, code string, name string, arrival timestamp")
     got = sorted((r.seq, r.name) for r in as_of_lookup(facts, updates, "code", "code", "arrival", ["arrival", "seq"], "name").collect())
     assert got == [(3, "China"), (5, "PRC")]
-    # the large-history path (no broadcast) gives the same rows
-    got2 = sorted((r.seq, r.name) for r in as_of_lookup(facts, updates, "code", "code", "arrival", ["arrival", "seq"], "name", max_broadcast_rows=0).collect())
-    assert got2 == got
+
+
+def test_as_of_lookup_matches_model(spark):
+    import random
+
+    from eventflow.operators.joins import as_of_lookup
+
+    rng = random.Random(4)
+    pick = lambda values, p=0.1: None if rng.random() < p else rng.choice(values)
+    # one key has most rows; times tie, also between facts and updates
+    facts = [(i, pick("aaaab"), pick(range(40))) for i in range(300)]
+    updates = [(i, pick("aaaac"), pick("xyz"), pick(range(40))) for i in range(120)]
+    want = []
+    for i, code, t in facts:
+        before = [(ut, u, name) for u, key, name, ut in updates if None not in (code, t, ut) and key == code and ut < t]
+        if before:
+            want.append((i, max(before, key=lambda x: x[:2])[2]))
+    got = as_of_lookup(
+        spark.createDataFrame(facts, "id int, code string, t int"), spark.createDataFrame(updates, "seq int, code string, name string, at int"),
+        "code", "code", "t", ["at", "seq"], "name",
+    )
+    assert got.columns == ["id", "code", "t", "name"]
+    assert sorted((r.id, r.name) for r in got.collect()) == want
