@@ -1,14 +1,15 @@
-"""Scoring texts with a probabilistic suffix tree, and with plain word counts beside it.
-
-The tree predicts a word letter by letter.  Its states are contexts, the last few letters up
-to the start of the word; a longer context becomes a state only if it is frequent enough
-and what follows it diverges from what follows its shorter suffix.  A letter is predicted
-from the longest context that is a state, smoothed with the shorter ones.  As contexts must
-hold a set share of all letters, their number has a bound that does not depend on the
-corpus, and the tree can go to every task.  Word counts have no such bound: they stay in
-Spark, and each block of documents is sent the counts of the words it has.  A word's
-probability is its share of all tokens, less a discount; what the discounts leave is dealt
-by the tree, so that a word never seen before gets as much as its spelling deserves.
+"""Scoring texts with a probabilistic suffix tree over words, and with plain word counts beside it.
+
+A word is predicted from the words just before it, back to where they have ``CONTEXT_LETTERS``
+letters: one long word or several short ones.  Such a context is a state of the tree if what
+follows it diverges enough from the words' overall shares; otherwise, and for what a state has
+not seen, the root predicts the word.  The root knows how often each word occurs and deals what
+it discounts by spelling, with a small suffix tree over letters, so that a word never seen
+before gets as much as its spelling deserves.
+
+Word and context counts grow with the corpus, so they stay spread over Spark's tasks.  Texts are
+dealt into blocks.  Each block sends its distinct words and contexts, as sorted hashes with their
+counts, to the tasks that keep them, and these answer with totals in the same order.
 """
 
 from __future__ import annotations
@@ -21,17 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.arrays import slices, span_hashes, texts, word_spans
+from eventflow.llm.arrays import mix, slices, span_hashes, texts, word_spans
 from eventflow.llm.tables import read_corpus, stored
 
 DEPTH = 6  # letters of context at most
 SMALLEST_SHARE = 2e-5  # of all letters, that a context must precede; so there are at most DEPTH / SMALLEST_SHARE states
 DIVERGENCE = 6.0  # nats that a state must save over its suffix, on the texts it is learned from
 DISCOUNT = 0.75  # of an occurrence, taken from each word for the tree to deal out
+CONTEXT_LETTERS = 10  # of the words that predict the next one
+CONTEXT_DIVERGENCE = 4.0  # nats that a context must save over the words' overall shares
+CONTEXT_DISCOUNT = 0.6  # of an occurrence, taken from each word after a context for the root to deal out
 BLOCK_BYTES = 24_000_000
+COMMON = 16  # words with a share of 2**-COMMON or more are told apart by how common they are; there are 2**COMMON at most
 END_OF_TEXT = 1  # stands for the end of a text among the hashes of words
 
 LN10 = np.log(10)
+_WORD_BITS = 18
 _EDGE, _END = 0x20, 0x0A  # before and after a word; after the last one.  Neither occurs in words.
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -161,6 +167,78 @@ def frequent(counts: DataFrame, letters: int) -> list[tuple[int, int, int]]:
     return [tuple(r) for r in rows.select("depth", "key", "n").collect()]
 
 
+@dataclass
+class Tokens:
+    """The tokens of a block of texts: distinct ones, where each stands, and the contexts that they follow."""
+
+    keys: np.ndarray  # hashes of the distinct tokens, in order
+    place: np.ndarray  # of every token among them
+    row: np.ndarray  # text of every token
+    spelled: tuple[np.ndarray, np.ndarray, np.ndarray]  # bytes, and start and end of each distinct word in them
+    contexts: np.ndarray  # hash of the words before every token
+
+
+def tokenized(block: pa.Table) -> Tokens:
+    """Words of every text of a block, an end after each, and what comes before them."""
+    pieces, size, rows = [], 0, 0
+    for part in slices(block.to_batches(), "text"):
+        data, starts, ends, row = lowered_words(part.column("text"))
+        pieces.append((data, starts + size, ends + size, row + rows, span_hashes(data, starts, ends)))
+        size, rows = size + len(data), rows + part.num_rows
+    data, starts, ends, row, hashes = map(np.concatenate, zip(*pieces, strict=True))
+    del pieces
+    at = np.searchsorted(row, np.arange(rows + 1))
+    hashes = np.insert(hashes, at[1:], np.uint64(END_OF_TEXT))
+    letters = np.r_[0, np.cumsum(np.insert(ends - starts, at[1:], 1))]
+    at += np.arange(rows + 1)
+    row = np.repeat(np.arange(rows), np.diff(at))
+    begin = np.searchsorted(letters, letters[:-1] - CONTEXT_LETTERS, side="right") - 1
+    opening = begin < at[row]  # the context reaches the start of the text
+    contexts = span_hashes(hashes, np.where(opening, at[row], begin), np.arange(len(hashes))) ^ opening.astype(np.uint64)
+    keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    word = (first - row[first])[keys != END_OF_TEXT]
+    return Tokens(keys, place, row, (data, starts[word], ends[word]), mix(contexts))
+
+
+def owners(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
+    """Which of ``parts`` keeps each key of ``bits`` bits; rises with the keys."""
+    return ((keys >> np.uint64(bits - 30)) * np.uint64(parts) >> np.uint64(30)).astype(np.int64)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with all lowest bytes first and all highest last, so that small ones compress well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def gathered(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys that blocks sent, their total counts, where each sent key is among them, and where each block's end."""
+    sent = [np.cumsum(unpacked(x)) for x in keys.to_pylist()]
+    distinct, place = np.unique(np.concatenate(sent), return_inverse=True)
+    n = np.bincount(place, np.concatenate([unpacked(x) for x in counts.to_pylist()]), len(distinct))
+    return distinct, n, place, np.cumsum([len(x) for x in sent])[:-1]
+
+
+def states(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context and word: the word's own probability there, and the part of the root's that is added.
+
+    A key is a context's hash above ``_WORD_BITS`` bits for the word, of which the lowest four say how common it is.
+    """
+    if not len(keys):
+        return n, n
+    new = np.r_[True, keys[1:] >> np.uint64(_WORD_BITS) != keys[:-1] >> np.uint64(_WORD_BITS)]
+    at, first = np.cumsum(new) - 1, np.flatnonzero(new)
+    total, kinds = np.add.reduceat(n, first), np.add.reduceat((n > 0).astype(float), first)
+    share = n / np.maximum(total, 1)[at]
+    saved = n * (np.log(np.maximum(share, 1e-300)) + np.log(2) * ((keys & np.uint64(15)).astype(float) + 1))
+    state = (np.add.reduceat(saved, first) >= CONTEXT_DIVERGENCE) & (total > 0)
+    own = np.where(state[at], np.maximum(n - CONTEXT_DISCOUNT, 0) / np.maximum(total, 1)[at], 0)
+    return own, np.where(state, CONTEXT_DISCOUNT * kinds / np.maximum(total, 1), 1)[at]
+
+
 def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10).
 
@@ -175,58 +253,80 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     sizes = {r["depth"]: r for r in counts.groupBy("depth").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).filter("depth <= 0").collect()}
     total, kinds = (sizes[-1]["n"], sizes[-1]["kinds"]) if -1 in sizes else (0, 0)
     tree = spark.sparkContext.broadcast(grow(frequent(counts, sizes[0]["n"] if 0 in sizes else 0)))
+    often = counts.filter((F.col("depth") == -1) & (F.col("n") >= total / 2**COMMON)).select("key", "n").collect()  # 2**COMMON rows at most
+    table = np.array(sorted((r["key"] % 2**64, int(np.log2(total / r["n"]))) for r in often) or [(0, COMMON)], dtype=np.uint64)
+    common = spark.sparkContext.broadcast(table)
 
     blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    parts = 2 * blocks
+    context_bits = 30 + int(parts).bit_length()
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
 
-    def wanted(block: pa.Table) -> pa.Table:
-        """The words of a block."""
-        found = [np.array([END_OF_TEXT], dtype=np.uint64)]
-        for part in slices(block.to_batches(), "text"):
-            data, starts, ends, _ = lowered_words(part.column("text"))
-            found.append(np.unique(span_hashes(data, starts, ends)))
-        keys = np.unique(np.concatenate(found)).view(np.int64)
-        return pa.table({"block": pa.array(np.full(len(keys), block.column("block")[0].as_py(), np.int32)), "key": keys})
-
-    words = counts.filter("depth = -1").select("key", "n")
-    known = dealt.groupBy("block").applyInArrow(wanted, "block int, key long").join(words, "key").select("block", "key", "n")
-
-    def score(block: pa.Table, counted: pa.Table) -> pa.Table:
-        keys, n = counted.column("key").to_numpy().view(np.uint64), counted.column("n").to_numpy()
-        order = np.argsort(keys)
-        keys, n = np.r_[keys[order], np.uint64(2**64 - 1)], np.r_[n[order], 0]
-        ended_n = n[np.searchsorted(keys, np.uint64(END_OF_TEXT))] if np.uint64(END_OF_TEXT) in keys[:1] else 0
-        ended_log = tree.value.logs(np.array([_END | _EDGE << 8], dtype=np.uint64), np.array([1]))[0]
-        unseen = np.log10(DISCOUNT * kinds / total) if total else 0.0
-
-        def smoothed(c: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-            own = np.log10(np.maximum(c - DISCOUNT, 1e-300) / max(total, 1))
-            return np.where(c > 0, np.logaddexp(own * LN10, (unseen + spelled) * LN10) / LN10, unseen + spelled)
-
-        base = lambda c: np.log10((c + 1) / (total + kinds + 1))
-        out = []
-        for part in slices(block.to_batches(), "text"):
-            data, starts, ends, doc = lowered_words(part.column("text"))
-            hashes, first, place = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            at = np.searchsorted(keys, hashes)
-            c = np.where(keys[at] == hashes, n[at], 0)
-            found, depth = grams(data, starts[first], ends[first])
-            distinct, where = np.unique(found | depth.astype(np.uint64) << np.uint64(56), return_inverse=True)
-            logs = tree.value.logs(distinct & np.uint64((1 << 56) - 1), (distinct >> np.uint64(56)).astype(np.int64))[where]
-            sizes = ends[first] - starts[first] + 1
-            own = np.add.reduceat(logs, np.cumsum(sizes) - sizes) if len(sizes) else logs
-            total_of = lambda values, end: np.bincount(doc, values[place], part.num_rows) + end
-            out.append(pa.table({
-                "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
-                "n_tokens": np.bincount(doc, minlength=part.num_rows) + 1,
-                "n_known": total_of((c > 0).astype(float), float(ended_n > 0)).astype(np.int64),
-                "train_tokens": np.full(part.num_rows, total),
-                "base_score": total_of(base(c), base(ended_n)), "score": total_of(smoothed(c, own), smoothed(ended_n, ended_log)),
-            }))
-        return pa.concat_tables(out)
+    def context_keys(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs of context and word of a block, and where every token's is among them."""
+        words, classes = common.value[:, 0], common.value[:, 1]
+        at = np.minimum(np.searchsorted(words, found.keys), len(words) - 1)
+        rare = np.where(words[at] == found.keys, np.minimum(classes[at], np.uint64(15)), np.uint64(15))
+        word = (found.keys >> np.uint64(20) & np.uint64((1 << _WORD_BITS - 4) - 1)) << np.uint64(4) | rare
+        return np.unique(found.contexts >> np.uint64(64 - context_bits) << np.uint64(_WORD_BITS) | word[found.place], return_inverse=True)
+
+    def ask(block: pa.Table) -> pa.Table:
+        """What a block has to know, a row for each part that keeps some of it, with what the block adds to the counts."""
+        found = tokenized(block)
+        learned = (~block.column("held_out").to_numpy())[found.row].astype(float)
+        pairs, pair = context_keys(found)
+        columns = {}
+        for name, keys, place, bits in (("words", found.keys, found.place, 64), ("pairs", pairs, pair, context_bits + _WORD_BITS)):
+            n, bounds = np.bincount(place, learned, len(keys)), np.searchsorted(owners(keys, bits, parts), np.arange(parts + 1))
+            spans = list(zip(bounds[:-1], bounds[1:], strict=True))
+            columns[name] = [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans]
+            columns[f"{name}_n"] = [packed(n[a:b]) for a, b in spans]
+        number = np.full(parts, block.column("block")[0].as_py(), np.int32)
+        out = pa.table({"block": number, "part": np.arange(parts, dtype=np.int32)} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
+        return out.filter(pa.array([bool(a or b) for a, b in zip(columns["words"], columns["pairs"], strict=True)]))
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """Totals over all blocks for the words, and the states' predictions for the pairs, in the order asked."""
+        _, n, place, ends = gathered(asked.column("words"), asked.column("words_n"))
+        columns = {"n": [packed(x) for x in np.split(n[place], ends)]}
+        pairs, n, place, ends = gathered(asked.column("pairs"), asked.column("pairs_n"))
+        for name, values in zip(("own", "rest"), states(pairs, n), strict=True):
+            columns[name] = [x.tobytes() for x in np.split(values.astype(np.float32)[place], ends)]
+        return pa.table({"block": asked.column("block"), "part": asked.column("part")} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
+
+    asked = dealt.groupBy("block").applyInArrow(ask, "block int, part int, words binary, words_n binary, pairs binary, pairs_n binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, n binary, own binary, rest binary")
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        found, answered = tokenized(block), answered.sort_by("part")
+        _, pair = context_keys(found)
+        c = np.concatenate([unpacked(x) for x in answered.column("n").to_pylist()]).astype(float)
+        own, rest = (np.frombuffer(b"".join(answered.column(x).to_pylist()), np.float32)[pair].astype(float) for x in ("own", "rest"))
+
+        letters, depth = grams(*found.spelled)
+        distinct, where = np.unique(letters | depth.astype(np.uint64) << np.uint64(56), return_inverse=True)
+        logs = tree.value.logs(distinct & np.uint64((1 << 56) - 1), (distinct >> np.uint64(56)).astype(np.int64))[where]
+        lengths = found.spelled[2] - found.spelled[1] + 1
+        spelled = np.full(len(c), tree.value.logs(np.array([_END | _EDGE << 8], dtype=np.uint64), np.array([1]))[0])
+        if len(lengths):
+            spelled[found.keys != END_OF_TEXT] = np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+        spelled += np.log10(DISCOUNT * kinds / total) if total else 0.0
+        root = np.where(c > 0, np.logaddexp(np.log(np.maximum(c - DISCOUNT, 1e-300) / max(total, 1)), spelled * LN10) / LN10, spelled)
+
+        result = root[found.place] + np.log10(rest)
+        seen = np.flatnonzero(own)
+        result[seen] = np.logaddexp(np.log(own[seen]), result[seen] * LN10) / LN10
+        total_of = lambda values: np.bincount(found.row, values, block.num_rows)
+        return pa.table({
+            "doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
+            "n_tokens": np.bincount(found.row, minlength=block.num_rows),
+            "n_known": total_of((c > 0)[found.place]).astype(np.int64),
+            "train_tokens": np.full(block.num_rows, total),
+            "base_score": total_of(np.log10((c + 1) / (total + kinds + 1))[found.place]), "score": total_of(result),
+        })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
