@@ -32,7 +32,7 @@ DISCOUNT = 0.75  # of an occurrence, taken from each word for the tree to deal o
 CONTEXT_LETTERS = 10  # of the words that predict the next one
 CONTEXT_DIVERGENCE = 4.0  # nats that a context must save over the words' overall shares
 CONTEXT_DISCOUNT = 0.6  # of an occurrence, taken from each word after a context for the root to deal out
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000  # of text that a task holds at once, with some thirty times as much beside it
 COMMON = 16  # words with a share of 2**-COMMON or more are told apart by how common they are; there are 2**COMMON at most
 END_OF_TEXT = 1  # stands for the end of a text among the hashes of words
 
@@ -123,45 +123,56 @@ def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order][first], np.add.reduceat(n[order], first)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, where one of each stands, and the place of every value among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), dtype=np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], place
+
+
 def learned_counts(training: DataFrame) -> DataFrame:
-    """Counts of words (depth -1, by hash) and of letters after contexts (by depth) over all training texts."""
+    """Counts of words (depth -1, by hash) and of letters after their longest contexts (by depth) over all training texts."""
+
+    def out(pieces: list, rows: int) -> pa.RecordBatch:
+        offsets = np.cumsum([0, *(len(p[0]) for p in pieces[:-1])])
+        data, hashes, n = (np.concatenate([p[k] for p in pieces]) for k in (0, 3, 4))
+        starts, ends = (np.concatenate([p[k] + at for p, at in zip(pieces, offsets, strict=True)]) for k in (1, 2))
+        words, one, place = distinct(hashes)
+        # each word once: the letters are for words that counts know little of
+        found, depth = grams(data, starts[one], ends[one])
+        found = np.r_[found | depth.astype(np.uint64) << np.uint64(56), np.uint64(_END | _EDGE << 8 | 1 << 56)]
+        letters, times = summed(found, np.ones(len(found), dtype=np.int64))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.r_[np.full(len(words) + 1, -1), (letters >> np.uint64(56)).astype(np.int64)].astype(np.int32)),
+            pa.array(np.r_[words, np.uint64(END_OF_TEXT), letters & np.uint64((1 << 56) - 1)].view(np.int64)),
+            pa.array(np.r_[np.bincount(place, n, len(words)).astype(np.int64), rows, times]),
+        ], ["depth", "key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(words: list, letters: list) -> Iterator[pa.RecordBatch]:
-            columns = [(-1, *summed(*map(np.concatenate, zip(*words, strict=True))))]
-            keys, n, depth = map(np.concatenate, zip(*letters, strict=True))
-            for k in range(DEPTH + 1):
-                own = depth >= k
-                columns.append((k, *summed(keys[own] & np.uint64((1 << 8 * (k + 1)) - 1), n[own])))
-            for k, key, count in columns:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), k, np.int32)), pa.array(key.view(np.int64)), pa.array(count)], ["depth", "key", "n"]
-                )
-
-        words, letters, size = [], [], 0
+        pieces, rows, size = [], 0, 0
         for batch in slices(batches, "text"):
             data, starts, ends, _ = lowered_words(batch.column("text"))
-            hashes, first, n = np.unique(span_hashes(data, starts, ends), return_index=True, return_counts=True)
-            words.append((np.r_[hashes, np.uint64(END_OF_TEXT)], np.r_[n, batch.num_rows]))
-            found, depth = grams(data, starts[first], ends[first])
-            weight = np.ones(len(found), dtype=np.int64)  # each word once: the tree is for words that counts know little of
-            # longest contexts only; shorter ones are summed from them
-            packed, weight = summed(found | depth.astype(np.uint64) << np.uint64(56), weight)
-            ended = np.uint64(_END | _EDGE << 8)
-            letters.append((np.r_[packed & np.uint64((1 << 56) - 1), ended], np.r_[weight, 1], np.r_[(packed >> np.uint64(56)).astype(np.int64), 1]))
-            size += len(data)
+            _, one, place = distinct(hashes := span_hashes(data, starts, ends))
+            pieces.append((data, starts[one], ends[one], hashes[one], np.bincount(place, minlength=len(one))))
+            rows, size = rows + batch.num_rows, size + len(data)
             if size > BLOCK_BYTES:
-                yield from out(words, letters)
-                words, letters, size = [], [], 0
-        if words:
-            yield from out(words, letters)
+                yield out(pieces, rows)
+                pieces, rows, size = [], 0, 0
+        if pieces:
+            yield out(pieces, rows)
 
     return training.select("text").mapInArrow(run, "depth int, key long, n long").groupBy("depth", "key").agg(F.sum("n").alias("n"))
 
 
 def frequent(counts: DataFrame, letters: int) -> list[tuple[int, int, int]]:
-    """Grams whose context precedes ``SMALLEST_SHARE`` of all letters at least."""
-    found = counts.filter("depth >= 0").withColumn("context", F.shiftright("key", 8))
+    """Grams, with contexts of every length, whose context precedes ``SMALLEST_SHARE`` of all letters at least."""
+    each = counts.filter("depth >= 0").select(F.explode(F.sequence(F.lit(0), "depth")).alias("depth"), "key", "n")
+    shorter = each.withColumn("key", F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)"))
+    found = stored(shorter.groupBy("depth", "key").agg(F.sum("n").alias("n")), "language-model-letters").withColumn("context", F.shiftright("key", 8))
     totals = found.groupBy("depth", "context").agg(F.sum("n").alias("total")).filter(F.col("total") >= letters * SMALLEST_SHARE)
     rows = found.join(F.broadcast(totals), ["depth", "context"])  # at most DEPTH / SMALLEST_SHARE contexts
     return [tuple(r) for r in rows.select("depth", "key", "n").collect()]
@@ -195,8 +206,8 @@ def tokenized(block: pa.Table) -> Tokens:
     begin = np.searchsorted(letters, letters[:-1] - CONTEXT_LETTERS, side="right") - 1
     opening = begin < at[row]  # the context reaches the start of the text
     contexts = span_hashes(hashes, np.where(opening, at[row], begin), np.arange(len(hashes))) ^ opening.astype(np.uint64)
-    keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    word = (first - row[first])[keys != END_OF_TEXT]
+    keys, one, place = distinct(hashes)
+    word = (one - row[one])[keys != END_OF_TEXT]
     return Tokens(keys, place, row, (data, starts[word], ends[word]), mix(contexts))
 
 
@@ -217,9 +228,9 @@ def unpacked(data: bytes) -> np.ndarray:
 def gathered(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys that blocks sent, their total counts, where each sent key is among them, and where each block's end."""
     sent = [np.cumsum(unpacked(x)) for x in keys.to_pylist()]
-    distinct, place = np.unique(np.concatenate(sent), return_inverse=True)
-    n = np.bincount(place, np.concatenate([unpacked(x) for x in counts.to_pylist()]), len(distinct))
-    return distinct, n, place, np.cumsum([len(x) for x in sent])[:-1]
+    merged, _, place = distinct(np.concatenate(sent))
+    n = np.bincount(place, np.concatenate([unpacked(x) for x in counts.to_pylist()]), len(merged))
+    return merged, n, place, np.cumsum([len(x) for x in sent])[:-1]
 
 
 def states(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,10 +261,10 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(learned_counts(docs.filter("not held_out")), "language-model-counts")
-    sizes = {r["depth"]: r for r in counts.groupBy("depth").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).filter("depth <= 0").collect()}
-    total, kinds = (sizes[-1]["n"], sizes[-1]["kinds"]) if -1 in sizes else (0, 0)
-    tree = spark.sparkContext.broadcast(grow(frequent(counts, sizes[0]["n"] if 0 in sizes else 0)))
-    often = counts.filter((F.col("depth") == -1) & (F.col("n") >= total / 2**COMMON)).select("key", "n").collect()  # 2**COMMON rows at most
+    is_word = F.col("depth") == -1
+    total, kinds, letters = (x or 0 for x in counts.agg(F.sum(F.when(is_word, F.col("n"))), F.count_if(is_word), F.sum(F.when(~is_word, F.col("n")))).first())
+    tree = spark.sparkContext.broadcast(grow(frequent(counts, letters)))
+    often = counts.filter(is_word & (F.col("n") >= total / 2**COMMON)).select("key", "n").collect()  # 2**COMMON rows at most
     table = np.array(sorted((r["key"] % 2**64, int(np.log2(total / r["n"]))) for r in often) or [(0, COMMON)], dtype=np.uint64)
     common = spark.sparkContext.broadcast(table)
 
@@ -268,7 +279,8 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         at = np.minimum(np.searchsorted(words, found.keys), len(words) - 1)
         rare = np.where(words[at] == found.keys, np.minimum(classes[at], np.uint64(15)), np.uint64(15))
         word = (found.keys >> np.uint64(20) & np.uint64((1 << _WORD_BITS - 4) - 1)) << np.uint64(4) | rare
-        return np.unique(found.contexts >> np.uint64(64 - context_bits) << np.uint64(_WORD_BITS) | word[found.place], return_inverse=True)
+        pairs, _, place = distinct(found.contexts >> np.uint64(64 - context_bits) << np.uint64(_WORD_BITS) | word[found.place])
+        return pairs, place
 
     def ask(block: pa.Table) -> pa.Table:
         """What a block has to know, a row for each part that keeps some of it, with what the block adds to the counts."""
@@ -303,9 +315,9 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         c = np.concatenate([unpacked(x) for x in answered.column("n").to_pylist()]).astype(float)
         own, rest = (np.frombuffer(b"".join(answered.column(x).to_pylist()), np.float32)[pair].astype(float) for x in ("own", "rest"))
 
-        letters, depth = grams(*found.spelled)
-        distinct, where = np.unique(letters | depth.astype(np.uint64) << np.uint64(56), return_inverse=True)
-        logs = tree.value.logs(distinct & np.uint64((1 << 56) - 1), (distinct >> np.uint64(56)).astype(np.int64))[where]
+        after, depth = grams(*found.spelled)
+        after, _, where = distinct(after | depth.astype(np.uint64) << np.uint64(56))
+        logs = tree.value.logs(after & np.uint64((1 << 56) - 1), (after >> np.uint64(56)).astype(np.int64))[where]
         lengths = found.spelled[2] - found.spelled[1] + 1
         spelled = np.full(len(c), tree.value.logs(np.array([_END | _EDGE << 8], dtype=np.uint64), np.array([1]))[0])
         if len(lengths):
