@@ -257,6 +257,8 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     which ``held_out`` is not true.  A token is a word, with A to Z in lower case, or the end
     of a text; ``base_score`` uses word counts plus one.  Null texts count as empty: they are
     an end alone.  Repeated rows count as often as they occur.
+    Texts learned from are found in the counts themselves and score far higher than others, so
+    compare scores only among held-out texts, or only among the rest.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
