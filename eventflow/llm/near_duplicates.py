@@ -4,8 +4,8 @@ A text is its sequence of five-word shingles, each labelled with how often it oc
 before.  Each sketch samples the labelled shingles with the smallest values under a
 hash function of its own and keeps them in the order of the text, so that sketches agree
 for texts that differ by few edits, not merely for texts with the same words.  Texts that
-share a sketch are compared with one leader of their bucket by a banded alignment of their
-shingles, and what is similar enough is joined into classes.  Equal texts are merged
+share a sketch are compared by a banded alignment of their shingles, first with the text that
+meets most others, and what is similar enough is joined into classes.  Equal texts are merged
 first and take no part in any of this beyond their first copy.
 """
 
@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.arrays import mix, shingles, slices, texts, words
-from eventflow.llm.components import connected
+from eventflow.llm.buckets import alike_classes, marks
 from eventflow.llm.tables import read_corpus, stored
 
 SHINGLE, SKETCHES = 5, 16
 SIMILARITY = 0.8  # shingles in common, in order, of all shingles of either text
+MARK = 16  # 64-bit values; enough to tell apart texts of up to some 2000 words
 GROUP_TEXTS = 500  # texts compared with a leader in one task at most
 
 _LAST = np.uint64(2**64 - 1)
@@ -102,7 +103,7 @@ def text_key(text: Column) -> Column:
 
 
 def sketched(distinct: DataFrame) -> DataFrame:
-    """Key, number of words and sketches of each text that has a word."""
+    """Key, number of words, sketches and mark of each text that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -110,25 +111,34 @@ def sketched(distinct: DataFrame) -> DataFrame:
             own = np.flatnonzero(n_words)
             if len(own):
                 found = sketch(hashes, np.r_[at[:-1][own], at[-1]]).view(np.int64)
-                offsets = pa.array(np.arange(len(own) + 1, dtype=np.int32) * SKETCHES)
+                mark = marks(mix(hashes), np.repeat(np.arange(len(own)), np.diff(at)[own]), len(own), MARK)
+                lists = (pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * n), pa.array(x)) for n, x in ((SKETCHES, found.reshape(-1)), (MARK, mark)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(own)), pa.array(n_words[own]), pa.ListArray.from_arrays(offsets, pa.array(found.reshape(-1)))],
-                    ["key", "n_words", "sketches"],
+                    [batch.column("key").take(pa.array(own)), pa.array(n_words[own]), *lists],
+                    ["key", "n_words", "sketches", "mark"],
                 )
 
-    return distinct.select("key", "text").mapInArrow(run, "key binary, n_words long, sketches array<long>")
+    return distinct.select("key", "text").mapInArrow(run, "key binary, n_words long, sketches array<long>, mark array<long>")
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (key, leader) of different texts that share a sketch and may be similar by length.
+def meetings(sketches: DataFrame) -> DataFrame:
+    """Different texts that share a sketch and may be similar by length: (bucket, node, leader, entered).
 
-    Each bucket's texts are paired with its smallest key only, never with each other.
+    The leader of a bucket is the text that meets most others in all of its buckets.  Of an original and
+    its edited copies that is the original, which the copies are more like than one another.
     """
     size = F.floor(F.log("n_words") / math.log(1 / SIMILARITY))  # similar texts are at most one class apart
     buckets = sketches.select("key", size.alias("size"), F.posexplode("sketches").alias("k", "sketch"))
     buckets = buckets.select("key", F.explode(F.array(*(F.xxhash64("k", "sketch", F.col("size") + d) for d in (0, 1)))).alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return buckets.join(leaders, "bucket").filter("key <> leader").select("key", "leader").distinct()
+    shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket"), "near-duplicate-buckets")
+    meets = shared.groupBy("key").agg(F.sum("n").alias("meets"))
+    leaders = shared.join(meets, "key").groupBy("bucket").agg(F.max(F.struct("meets", "key")).alias("x")).select("bucket", F.col("x.key").alias("leader"))
+    return shared.join(leaders, "bucket").filter("key <> leader").select("bucket", F.col("key").alias("node"), "leader", F.lit(True).alias("entered"))
+
+
+def most_different(a: Column, b: Column) -> Column:
+    """How many shingles at most are in one only of two similar texts of ``a`` and ``b`` words."""
+    return (F.greatest(a - SHINGLE + 1, F.lit(1)) + F.greatest(b - SHINGLE + 1, F.lit(1))) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
 
 
 def verified(pairs: DataFrame, keyed: DataFrame, first: DataFrame) -> DataFrame:
@@ -174,8 +184,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = stored(keyed.select("doc_id", "key"), "near-duplicate-keys")
     first = stored(copies.groupBy("key").agg(F.min("doc_id").alias("first_id")), "near-duplicate-texts")
     sketches = stored(sketched(keyed).dropDuplicates(["key"]), "near-duplicate-sketches")
-    pairs = stored(candidates(sketches), "near-duplicate-pairs")
-    roots = connected(verified(pairs, keyed, first))
+    met = stored(meetings(sketches), "near-duplicate-meetings")
+    meeting = first.join(met.select(F.col("node").alias("key")).union(met.select("leader")).distinct(), "key").select(F.col("key").alias("_key"), "first_id")
+    own = keyed.join(meeting, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select(*keyed.columns)
+    compared = stored(own, "near-duplicate-compared")  # so that all texts are sent only once
+    marked = sketches.select(F.col("key").alias("node"), F.col("n_words").alias("n"), "mark")
+    roots = alike_classes(met, marked, MARK, most_different, lambda pairs: verified(pairs.withColumnRenamed("node", "key"), compared, first))
     named = first.join(roots, first["key"] == roots["node"], "left").select("key", "first_id", F.coalesce("root", "key").alias("root"))
     classes = named.groupBy("root").agg(F.min("first_id").alias("class_id"), F.count("*").alias("n_texts"))
     return copies.join(named.join(classes, "root").select("key", "class_id", "n_texts"), "key").select("doc_id", "class_id", "n_texts")
