@@ -13,16 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from eventflow.llm.arrays import IS_SPACE, mix, slices, span_hashes, texts
-from eventflow.llm.components import connected
+from eventflow.llm.buckets import alike_classes, marks
 from eventflow.llm.tables import read_corpus, stored
 
 EDITS = 2
 SHORTEST = 40  # bytes; shorter lines repeat by chance and always stay
+MARK = 2  # 64-bit values
 _NO_ID = 2**63 - 1
 
 
@@ -114,8 +115,32 @@ def lines(docs: DataFrame, segments: bool) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(run, "key long, entered boolean, line long" if segments else "doc long, number long, line long")
 
 
-def candidates(segments: DataFrame) -> DataFrame:
-    """Pairs (line, leader): lines found under a segment, with the first line that is entered there.
+def marked_lines(docs: DataFrame) -> DataFrame:
+    """Node (the line's hash), length and mark, from pairs of neighbouring bytes, of every line long enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, at = texts(batch.column("text"))
+            starts, ends, _, _ = line_spans(data, at)
+            if len(starts):
+                found, first = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
+                size = (ends - starts)[first]
+                row = np.repeat(np.arange(len(first)), size - 1)
+                place = np.arange(len(row)) + np.repeat(starts[first] - np.r_[0, np.cumsum(size - 1)[:-1]], size - 1)
+                mark = marks(mix(data[place].astype(np.uint64) << np.uint64(8) | data[place + 1]), row, len(first), MARK)
+                offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * MARK)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(size), pa.ListArray.from_arrays(offsets, pa.array(mark))], ["node", "n", "mark"])
+
+    return docs.select("text").mapInArrow(run, "node long, n long, mark array<long>").dropDuplicates(["node"])
+
+
+def most_different(a: Column, b: Column) -> Column:
+    """In how many pairs of bytes lines of these lengths can differ: an edit takes away two and adds two at most."""
+    return F.when(F.abs(a - b) <= EDITS, 4 * EDITS).otherwise(-1)
+
+
+def meetings(segments: DataFrame) -> DataFrame:
+    """Lines found under a segment, with the first line that is entered there: (bucket, node, leader, entered).
 
     Rows meet sorted by segment, so a segment may have any number of lines.
     """
@@ -134,17 +159,18 @@ def candidates(segments: DataFrame) -> DataFrame:
             counts = np.diff(np.r_[first, len(keys)])
             lead = np.repeat(np.where(has, heads, 0), counts)
             key, leader = keys[-1], lead[-1]
-            own = (lead != 0) & (lead != line)
-            yield pa.RecordBatch.from_arrays([pa.array(line[own]), pa.array(lead[own])], ["line", "leader"])
+            copy = np.r_[False, (keys[1:] == keys[:-1]) & (line[1:] == line[:-1]) & (entered[1:] == entered[:-1])]
+            own = (lead != 0) & (lead != line) & ~copy
+            yield pa.RecordBatch.from_arrays([pa.array(x[own]) for x in (keys, line, lead, entered)], ["bucket", "node", "leader", "entered"])
 
     ordered = segments.repartition("key").sortWithinPartitions("key", F.desc("entered"), "line")
-    return ordered.mapInArrow(run, "line long, leader long").distinct()
+    return ordered.mapInArrow(run, "bucket long, node long, leader long, entered boolean")
 
 
-def similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs whose texts are within ``EDITS`` edits, as a and b."""
-    wanted = pairs.unionByName(pairs.select(F.col("leader").alias("line"), "leader").distinct()).join(firsts, "line")
-    rows = docs.join(wanted, "doc").select("leader", "line", F.get(F.split("text", "\n"), F.col("number").cast("int")).alias("text"))
+def similar(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """Those pairs whose texts, found in ``compared`` by line, are within ``EDITS`` edits, as a and b."""
+    wanted = pairs.unionByName(pairs.select(F.col("leader").alias("line"), "leader").distinct())
+    rows = compared.join(wanted, "line").select("leader", "line", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, head = None, b""
@@ -178,8 +204,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     source = placed.select(F.col("_doc").alias("doc"), "text")
     found = stored(lines(source, segments=False), "repeated-lines")
     firsts = stored(found.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("x")).select("line", "x.*"), "repeated-lines-first")
-    pairs = stored(candidates(lines(source, segments=True)), "repeated-lines-pairs")
-    roots = connected(similar(pairs, firsts, source))
+    met = stored(meetings(lines(source, segments=True)), "repeated-lines-meetings")
+    meeting = firsts.join(met.select(F.col("node").alias("line")).union(met.select("leader")).distinct(), "line")
+    own = source.join(meeting, "doc").select("line", F.get(F.split("text", "\n"), F.col("number").cast("int")).alias("text"))
+    compared = stored(own, "repeated-lines-compared")  # so that all texts are sent only once
+    roots = alike_classes(met, marked_lines(source), MARK, most_different, lambda pairs: similar(pairs.withColumnRenamed("node", "line"), compared))
     named = firsts.join(roots, firsts["line"] == roots["node"], "left").select("line", F.coalesce("root", "line").alias("root"), F.struct("doc", "number").alias("at"))
     first = named.groupBy("root").agg(F.min("at").alias("first"))
     repeated = found.join(named.join(first, "root").select("line", "first"), "line").filter(F.struct("doc", "number") != F.col("first"))
