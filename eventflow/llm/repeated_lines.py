@@ -22,20 +22,20 @@ from eventflow.llm.buckets import alike_classes, marks
 from eventflow.llm.tables import read_corpus, stored
 
 EDITS = 2
-SHORTEST = 40  # bytes; shorter lines repeat by chance and always stay
+SHORTEST = 40  # bytes; in shorter lines two edits can make another word, so only equal ones are alike
 MARK = 2  # 64-bit values
 _NO_ID = 2**63 - 1
 
 
-def line_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, row and number within its row of every line of ``SHORTEST`` bytes or more that has a word."""
+def line_spans(data: np.ndarray, at: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, row and number within its row of every line of ``shortest`` bytes or more that has a word."""
     breaks = np.flatnonzero(data == 0x0A)
     starts, ends = np.sort(np.r_[at[:-1], breaks + 1]), np.sort(np.r_[breaks, at[1:]])
     counts = np.diff(np.searchsorted(breaks, at)) + 1
     row = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     filled = np.r_[0, np.cumsum(~IS_SPACE[data])]
-    own = np.flatnonzero((ends - starts >= SHORTEST) & (filled[ends] > filled[starts]))
+    own = np.flatnonzero((ends - starts >= shortest) & (filled[ends] > filled[starts]))
     return starts[own], ends[own], row[own], number[own]
 
 
@@ -96,12 +96,12 @@ def within(a: list[bytes], b: list[bytes], most: int) -> np.ndarray:
 
 
 def lines(docs: DataFrame, segments: bool) -> DataFrame:
-    """(doc, number, line) of every line long enough, ``line`` being its hash; or (key, entered, line) of their segments."""
+    """(doc, number, line) of every line with a word, ``line`` being its hash; or (key, entered, line) of the segments of those long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, at = texts(batch.column("text"))
-            starts, ends, row, number = line_spans(data, at)
+            starts, ends, row, number = line_spans(data, at, SHORTEST if segments else 1)
             if not len(starts):
                 continue
             found = span_hashes(data, starts, ends).view(np.int64)
@@ -121,7 +121,7 @@ def marked_lines(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, at = texts(batch.column("text"))
-            starts, ends, _, _ = line_spans(data, at)
+            starts, ends, _, _ = line_spans(data, at, SHORTEST)
             if len(starts):
                 found, first = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
                 size = (ends - starts)[first]
@@ -195,8 +195,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every line taken out of ``text`` that is like an earlier one; adds n_lines and n_removed.
 
     Earlier means in a document with a smaller doc_id, or before it in the same one.  Lines are alike if
-    they are equal, or linked by lines that differ by at most ``EDITS`` bytes each.  Lines under
-    ``SHORTEST`` bytes stay.  ``docs`` has doc_id (a long) and text; other columns pass through, and those named
+    they are equal, or linked by lines that differ by at most ``EDITS`` bytes each; those under
+    ``SHORTEST`` bytes only if equal.  Lines without a word stay.  ``docs`` has doc_id (a long) and text; other columns pass through, and those named
     like the added ones are replaced.  A null text stays null and has no lines; a null doc_id comes last;
     rows with the same doc_id lose the lines that any of them repeats at the same place.
     """
