@@ -16,6 +16,7 @@ from eventflow.session import job_folder
 
 SHARDS = 8
 BUCKET_BYTES = 16_000_000
+MOST_TASKS = 50_000
 
 
 def text_bytes(text: str = "text") -> Column:
@@ -30,7 +31,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed: int =
     ``slot`` is a row's place in its shard, from 0 without gaps.  Columns that are already named slot or
     shard are replaced.  Nulls count as values.  Equal texts are scattered like others; only rows equal in
     every column share a bucket.  With fewer rows than shards, some shards are empty; an
-    empty table writes none.  The same rows, seed and session settings give the same shards.
+    empty table writes none.  The same rows, seed and bucket size give the same shards.
     """
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.count("*").alias("rows"), F.sum(text_bytes()).alias("bytes")).first()
@@ -40,9 +41,9 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed: int =
     counts = stored(scattered.groupBy("bucket").agg(F.count("*").alias("rows")), "shard-buckets")
     before = F.sum("rows").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("bucket", F.coalesce(before, F.lit(0)).alias("start"))
-    # the rows arrive in any order, so they are sorted before they are shuffled
-    filled = scattered.repartition("bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
-    mixed = filled.join(starts, "bucket").select("start", F.shuffle("records", seed).alias("records"))
+    # rows and buckets arrive in any order, so they are sorted before they are shuffled
+    filled = scattered.repartition(min(buckets, MOST_TASKS), "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
+    mixed = filled.join(starts, "bucket").sortWithinPartitions("bucket").select("start", F.shuffle("records", seed).alias("records"))
     placed = mixed.select("start", F.posexplode("records").alias("index", "record"))
     place = placed.select((F.col("start") + F.col("index")).alias("place"), "record.row.*")
     shard = F.expr(f"place * {shards} div {max(1, total['rows'])}")
