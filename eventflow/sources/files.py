@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,3 +29,14 @@ def text_scan(spark: SparkSession, path: str, stream: bool = False, line_sep: st
     """One row per line of the text files under ``path`` (column ``value``); new files stream in."""
     reader = spark.readStream if stream else spark.read
     return reader.option("lineSep", line_sep).text(path)
+
+
+def written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has been completed."""
+    try:
+        spark.read.text(folder + "/_SUCCESS")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

@@ -14,22 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.watermark import _sortable_double, quantile_cuts
-
-
-def _written(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` has been completed."""
-    try:
-        spark.read.text(folder + "/_SUCCESS")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return True
+from eventflow.sources.files import written
 
 
 def _between(keyed: DataFrame, cuts: list[float]) -> list[DataFrame]:
@@ -56,12 +45,12 @@ def replay(df: DataFrame, order: list[str], landing: str, chunks: int, consume:
     """
     spark = df.sparkSession
     keyed = df.withColumn("_replay_key", _sortable_double(df, order[0]))
-    if not _written(spark, landing + "-cuts"):
+    if not written(spark, landing + "-cuts"):
         found = [(float(c),) for c in quantile_cuts(keyed, "_replay_key", chunks)]
         spark.createDataFrame(found, "cut double").coalesce(1).write.mode("append").parquet(landing + "-cuts")
     cuts = sorted(r.cut for r in spark.read.schema("cut double").parquet(landing + "-cuts").distinct().collect())
     for k, part in enumerate(_between(keyed, cuts)):
         folder = f"{landing}/{k:05d}"
-        if not _written(spark, folder):
+        if not written(spark, folder):
             part.write.mode("append").parquet(folder)
         consume(spark.readStream.schema(df.schema).parquet(landing + "/*"))
