@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.operators.scan import keyed_scan
+
 
 def _fields(base: DataFrame, key: str) -> list[str]:
     return [c for c in base.columns if c != key]
@@ -77,3 +79,27 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: str, op:
     )
     start = {f: F.when(F.col("_rop") == "index", F.col("_i_" + f)).otherwise(F.col("_b_" + f)) for f in fields}
     return merged.where(present).select(key, *[F.coalesce(F.col("_p_" + f + ".v"), start[f]).alias(f) for f in fields])
+
+
+def document_versions(base: DataFrame, changes: DataFrame, key: str, order: str, op: str = "op") -> DataFrame:
+    """Every version of every document: ``key``, ``from_seq``, ``to_seq`` and the fields during it.
+
+    An ``index`` request opens a version with its own fields, and so does an ``update`` of a present
+    document, with the fields it leaves out carried forward.  The next request for the document ends it.
+    A row of ``base`` is its document's first version, with a NULL ``from_seq``; a version that still
+    stands has a NULL ``to_seq``.  Each field is the latest value set so far: a running maximum by
+    order, so a document with very many changes is spread over tasks like any other.
+    """
+    fields = _fields(base, key)
+    log = changes.where(F.col(op).isin("index", "update", "delete")).dropDuplicates([order])
+    log = log.select(key, F.col(order).alias("_at"), F.col(op).alias("_op"), *fields)
+    # a stored document stands before all requests
+    rows = base.select(key, F.lit(-(2**63)).cast("bigint").alias("_at"), F.lit("index").alias("_op"), *fields).unionByName(log)
+    is_set = {f: (F.col("_op") == "index") | ((F.col("_op") == "update") & F.col(f).isNotNull()) for f in fields}
+    latest = {"_set_" + f: F.when(is_set[f], F.struct("_at", F.col(f).alias("value"))) for f in fields}
+    latest["_reset"] = F.when(F.col("_op") != "update", F.struct("_at", "_op"))
+    seen = keyed_scan(rows.withColumn("_back", -(F.col("_at") + 1)), [key], ["_at"], maxes=latest)
+    seen = keyed_scan(seen.select(key, "_at", "_back", "_op", *latest), [key], ["_back"], previous={"to_seq": F.col("_at")})
+    opened = (F.col("_op") != "delete") & (F.col("_reset._op") == "index")
+    start = F.when(F.col("_at") > -(2**63), F.col("_at")).alias("from_seq")
+    return seen.where(opened).select(key, start, "to_seq", *[F.col(f"_set_{f}.value").alias(f) for f in fields])

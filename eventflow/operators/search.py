@@ -78,6 +78,14 @@ def bool_filter(must: list[Column] = (), must_not: list[Column] = (), filters: l
     return cond
 
 
+def should_score(clauses: list[Column], weight: float = 1.0) -> Column:
+    """What optional clauses add to a score: ``weight`` for each one met; an unknown clause adds nothing."""
+    total = F.lit(0.0)
+    for c in clauses:
+        total = total + F.when(c, F.lit(weight)).otherwise(F.lit(0.0))
+    return total
+
+
 def search_page(df: DataFrame, predicate: Column, order: list[Column], offset: int, size: int) -> DataFrame:
     """One page of the matching rows in ``order`` (a top-k, not a full sort), numbered from ``offset + 1``."""
     page = df.where(predicate).orderBy(*order).limit(offset + size)

@@ -73,3 +73,23 @@ def gap_sessions(
             F.transform(F.sort_array(F.collect_list(F.struct("_first", "_vals"))), lambda x: x["_vals"]), sep
         ).alias("values"),
     ).withColumnRenamed("_k", key).drop("_sid")
+
+
+def session_bounds(df: DataFrame, key: str, time: str, value: str, gap: int) -> DataFrame:
+    """One row per (key, session): ``start``, ``end``, ``n_rows``, and the ``first`` and ``last`` value by (time, value).
+
+    Built and chained like ``gap_sessions``, but nothing is collected: a session of any
+    length is a few numbers and two values.
+    """
+    rows = range_buckets(df.select(F.col(key).alias("_k"), F.struct(F.col(time).alias("t"), F.col(value).alias("v")).alias("_r")).withColumn("_t", F.col("_r.t")), "_t")
+    w = Window.partitionBy("_k", "_range_bucket").orderBy("_t")
+    opens = F.coalesce((F.col("_t") - F.lag("_t").over(w) > gap).cast("int"), F.lit(1))
+    upto = Window.unboundedPreceding, Window.currentRow
+    parts = rows.withColumn("_s", F.sum(opens).over(w.rowsBetween(*upto))).groupBy("_k", "_range_bucket", "_s").agg(
+        F.min("_r").alias("_first"), F.max("_r").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("_k").orderBy("_range_bucket", "_s")
+    opens = F.coalesce((F.col("_first.t") - F.lag("_last.t").over(w) > gap).cast("int"), F.lit(1))
+    whole = parts.withColumn("_s", F.sum(opens).over(w.rowsBetween(*upto))).groupBy("_k", "_s").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("n_rows"))
+    return whole.select(F.col("_k").alias(key), F.col("_first.t").alias("start"), F.col("_last.t").alias("end"), "n_rows",
+                        F.col("_first.v").alias("first"), F.col("_last.v").alias("last"))

@@ -19,8 +19,10 @@ from eventflow.operators.search import (
     match_all,
     phrase_match,
     search_page,
+    should_score,
     terms_buckets,
 )
+from eventflow.session import job_folder
 from eventflow.sources.tables import read_table
 
 DOC_COLUMNS = ["doc_id", "name", "age", "salary", "team", "address", "hobbies"]
@@ -106,6 +108,26 @@ WHERE coalesce(list_contains({_TERMS.format(f='address')}, 'beijing'), false)
 """
 
 
+def optional_clause_search(spark: SparkSession, base: str, city: str = "beijing", ages: tuple[int, ...] = (18, 19, 20)) -> DataFrame:
+    """People of a city who do not swim, by relevance of their address; each optional age clause met adds 1.
+
+    The optional clauses exclude nobody.  Relevance is taken over all addresses, not only those found.
+    """
+    p = people(spark, base)
+    pred = bool_filter(must=[has_term("address", city)], must_not=[has_term("hobbies", "swimming")])
+    scores = bm25_match(p, "doc_id", "address", city).withColumnRenamed("score", "relevance")
+    found = p.where(pred).join(scores, "doc_id")
+    score = F.col("relevance") + should_score([F.col("age") == age for age in ages])
+    return found.select("doc_id", "name", "age", "address", score.alias("score"))
+
+
+OPTIONAL_CLAUSE_SEARCH_SQL = f"""
+SELECT p.doc_id, p.name, p.age, p.address, s.score + CASE WHEN p.age IN (18, 19, 20) THEN 1.0 ELSE 0.0 END AS score
+FROM ({_bm25_sql("person_docs", "doc_id", "address", "beijing")}) s JOIN person_docs p ON p.doc_id = s.doc_id
+WHERE NOT coalesce(list_contains({_TERMS.format(f='hobbies')}, 'swimming'), false)
+"""
+
+
 def search_page_query(spark: SparkSession, base: str, term: str = "running", offset: int = 0, size: int = 2) -> DataFrame:
     """First page of people whose hobbies hold ``term``, oldest first, with the term highlighted."""
     p = people(spark, base)
@@ -206,7 +228,37 @@ def document_apply_changes(spark: SparkSession, base: str) -> DataFrame:
     return idx.apply_changes(people(spark, base), changes(spark, base), "doc_id", "change_seq").select(*DOC_COLUMNS)
 
 
-def write_snapshot(df: DataFrame, path: str) -> str:
-    """Publish a snapshot as a new table version at ``path`` (a folder named for the version)."""
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Write a table version to ``path`` (a folder named for the version) and read it back."""
     df.write.mode("overwrite").parquet(path)
-    return path
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def document_history(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Every version of every document with the changes that opened and ended it.
+
+    The history is written as a table, and its standing versions are published as the new index snapshot.
+    """
+    folder = job_folder(spark, "document_history", run_id)
+    versions = idx.document_versions(people(spark, base), changes(spark, base), "doc_id", "change_seq")
+    history = published(versions.select("doc_id", "from_seq", "to_seq", *DOC_COLUMNS[1:]), folder + "/history")
+    published(history.where(F.col("to_seq").isNull()).select(*DOC_COLUMNS), folder + "/snapshot")
+    return history
+
+
+def _carried(field: str) -> str:
+    """A field during a version: as set by its last reset, or by the last update after it that gives it."""
+    return f"last_value(CASE WHEN op = 'index' OR {field} IS NOT NULL THEN {{'v': {field}}} END IGNORE NULLS) OVER w AS {field}"
+
+
+DOCUMENT_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT change_seq, doc_id, op, {", ".join(DOC_COLUMNS[1:])} FROM person_changes WHERE op IN ('index', 'update', 'delete')),
+e AS (SELECT doc_id, NULL::BIGINT AS s, 'index' AS op, {", ".join(DOC_COLUMNS[1:])} FROM person_docs
+      UNION ALL SELECT doc_id, change_seq, op, {", ".join(DOC_COLUMNS[1:])} FROM c),
+v AS (SELECT doc_id, s, op, lead(s) OVER (PARTITION BY doc_id ORDER BY s NULLS FIRST) AS to_seq,
+             last_value(CASE WHEN op <> 'update' THEN op END IGNORE NULLS) OVER w AS reset,
+             {", ".join(_carried(f) for f in DOC_COLUMNS[1:])}
+      FROM e WINDOW w AS (PARTITION BY doc_id ORDER BY s NULLS FIRST))
+SELECT doc_id, s AS from_seq, to_seq, {", ".join(f"{f}.v AS {f}" for f in DOC_COLUMNS[1:])}
+FROM v WHERE op <> 'delete' AND reset = 'index'
+"""

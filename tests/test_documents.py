@@ -1,9 +1,12 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.operators.documents import document_versions
 from eventflow.plans import documents as dc
+from eventflow.session import job_folder
 from tests.compare import assert_same
 
 CASES = [
@@ -12,6 +15,8 @@ CASES = [
     (dc.match_all_search, dc.MATCH_ALL_SEARCH_SQL),
     (dc.phrase_search, dc.PHRASE_SEARCH_SQL),
     (dc.bool_search, dc.BOOL_SEARCH_SQL),
+    (dc.optional_clause_search, dc.OPTIONAL_CLAUSE_SEARCH_SQL),
+    (dc.document_history, dc.DOCUMENT_HISTORY_SQL),
     (dc.search_page_query, dc.SEARCH_PAGE_SQL),
     (dc.terms_agg, dc.TERMS_AGG_SQL),
     (dc.terms_avg_agg, dc.TERMS_AVG_AGG_SQL),
@@ -60,6 +65,24 @@ def test_apply_changes_matches_row_model(spark, folder):
     assert got == expected
 
 
+def test_standing_versions_are_the_new_snapshot(spark, sf001):
+    run = uuid.uuid4().hex
+    history = dc.document_history(spark, sf001, run)
+    snapshot = spark.read.parquet(job_folder(spark, "document_history", run) + "/snapshot")
+    standing = history.where("to_seq IS NULL").select(*dc.DOC_COLUMNS)
+    applied = sorted(map(str, dc.document_apply_changes(spark, sf001).collect()))
+    assert sorted(map(str, snapshot.collect())) == sorted(map(str, standing.collect())) == applied
+
+
+def test_fields_are_carried_forward_and_reset(spark):
+    base = spark.createDataFrame([("a", "Ann", 1)], "id string, name string, age int")
+    log = [(1, "a", "update", None, 2), (2, "a", "delete", None, None), (3, "a", "update", "Bo", 9), (4, "a", "index", "Cy", None),
+           (5, "a", "update", None, 7), (5, "a", "update", None, 7), (6, "b", "delete", None, None), (7, "b", "update", "Di", 3), (8, "a", "noop", "x", 0)]
+    changes = spark.createDataFrame(log, "seq long, id string, op string, name string, age int")
+    found = sorted(tuple(r)[1:] for r in document_versions(base, changes, "id", "seq").na.fill(0, ["from_seq"]).collect())
+    assert found == [(0, 1, "Ann", 1), (1, 2, "Ann", 2), (4, 5, "Cy", None), (5, None, "Cy", 7)]
+
+
 def test_fixture_aggregations(spark):
     rows = [("1", "Jack", 38, 21000, "a"), ("2", "Smith", 36, 18000, "a"), ("3", "Kon", 29, 17000, "a"),
             ("4", "Mark", 42, 30000, "b"), ("5", "Lin", 37, 28000, "b"), ("6", "Whon", 29, 15000, "b")]
