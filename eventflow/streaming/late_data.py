@@ -19,8 +19,9 @@ from eventflow.operators.watermark import lateness_status, running_max
 from eventflow.operators.windows import floor_to
 from eventflow.session import job_folder
 from eventflow.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
-from eventflow.streaming.ranking import FINAL_EMIT, _latest_before
+from eventflow.streaming.ranking import FINAL_EMIT
 from eventflow.streaming.replay import replay
+from eventflow.streaming.state import CarriedState
 
 
 class LateDataJob:
@@ -28,13 +29,13 @@ class LateDataJob:
                  size: int, delay: int, lateness: int):
         self.spark, self.folder, self.key, self.time, self.order = spark, folder, key, time, order
         self.size, self.delay, self.lateness = size, delay, lateness
+        self.state = CarriedState(spark, folder + "/state", "max_t BIGINT")
+        self.counted = f"{key} STRING, _start BIGINT, on_time_count BIGINT, late_count BIGINT"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prev_id = _latest_before(self.spark, self.folder + "/meta", batch_id)
-        max_prev, prev_counts = None, None
-        if prev_id is not None:
-            max_prev = self.spark.read.parquet(self.folder + "/meta").where(F.col("batch_id") == prev_id).first()["max_t"]
-            prev_counts = self.spark.read.parquet(self.folder + "/state").where(F.col("batch_id") == prev_id).drop("batch_id")
+        prev_id = self.state.last(batch_id)
+        max_prev = None if prev_id is None else self.state.values(prev_id)["max_t"]
+        prev_counts = self.state.table("counts", prev_id, self.counted)
         rows = batch.persist()
         try:
             batch_max = rows.agg(F.max(self.time)).first()[0]
@@ -53,21 +54,16 @@ class LateDataJob:
                 F.count(F.when(F.col("_status") == "on_time", 1)).alias("on_time_count"),
                 F.count(F.when(F.col("_status") == "late", 1)).alias("late_count"),
             )
-            if prev_counts is not None:
-                fresh = fresh.unionByName(prev_counts)
-            merged = fresh.groupBy(self.key, "_start").agg(
+            merged = fresh.unionByName(prev_counts).groupBy(self.key, "_start").agg(
                 F.sum("on_time_count").alias("on_time_count"), F.sum("late_count").alias("late_count")
             ).persist()
             self._write_firings(classified, merged, prev_counts, max_prev, max_new, batch_id)
+            still_open = merged
             if max_new is not None:
                 expired = F.col("_start") + F.lit(self.size + self.lateness) <= F.lit(max_new - self.delay)
                 merged.where(expired).write.mode("overwrite").parquet(f"{self.folder}/final/emit={batch_id}")
-                merged.where(~expired).write.mode("overwrite").parquet(f"{self.folder}/state/batch_id={batch_id}")
-            else:
-                merged.write.mode("overwrite").parquet(f"{self.folder}/state/batch_id={batch_id}")
-            self.spark.createDataFrame([(max_new,)], "max_t bigint").write.mode("overwrite").parquet(
-                f"{self.folder}/meta/batch_id={batch_id}"
-            )
+                still_open = merged.where(~expired)
+            self.state.save(batch_id, {"counts": still_open}, max_t=max_new)
             merged.unpersist()
             classified.unpersist()
         finally:
@@ -78,7 +74,7 @@ class LateDataJob:
 
         A window's first firing reports its on-time count (complete once the
         watermark has passed its end); the k-th late row re-fires it with the
-        on-time count plus k.
+        on-time count plus k, or, if none of its rows was on time, fires it for the k-th time.
         """
         key = self.key
         end = F.col("_start") + F.lit(self.size)
@@ -87,45 +83,54 @@ class LateDataJob:
         newly = end <= F.lit(max_new - self.delay)
         if max_prev is not None:
             newly = newly & (end > F.lit(max_prev - self.delay))
-        first = merged.where(newly & (F.col("on_time_count") > 0)).select(
-            key, "_start", F.lit(0).cast("bigint").alias("late_no"), F.col("on_time_count").alias("count")
-        )
+        first = self._first_firings(merged.where(newly))
         late = classified.where(F.col("_status") == "late").withColumn(
             "_k", F.row_number().over(Window.partitionBy(key, "_start").orderBy(*self.order))
         )
         base = merged.select(F.col(key).alias("_bk"), F.col("_start").alias("_bs"), "on_time_count")
-        if prev_counts is not None:
-            before = prev_counts.select(F.col(key).alias("_pk"), F.col("_start").alias("_ps"), F.col("late_count").alias("_prev_late"))
-            base = base.join(before, base["_bk"].eqNullSafe(before["_pk"]) & (base["_bs"] == before["_ps"]), "left")
-        else:
-            base = base.withColumn("_prev_late", F.lit(0).cast("bigint"))
+        before = prev_counts.select(F.col(key).alias("_pk"), F.col("_start").alias("_ps"), F.col("late_count").alias("_prev_late"))
+        base = base.join(before, base["_bk"].eqNullSafe(before["_pk"]) & (base["_bs"] == before["_ps"]), "left")
         joined = late.join(base, late[key].eqNullSafe(base["_bk"]) & (late["_start"] == base["_bs"]))
         prev_late = F.coalesce(F.col("_prev_late"), F.lit(0))
         again = joined.select(
             key, "_start", (prev_late + F.col("_k")).cast("bigint").alias("late_no"),
             (F.col("on_time_count") + prev_late + F.col("_k")).alias("count"),
+            F.when(F.col("on_time_count") > 0, 1).otherwise(0).alias("_before_late"),
+            F.col(self.order[-1]).alias("late_seq"),
         )
         first.unionByName(again).write.mode("overwrite").parquet(f"{self.folder}/firings/batch_id={batch_id}")
 
+    def _first_firings(self, windows: DataFrame) -> DataFrame:
+        """The first firing of windows that have rows on time."""
+        return windows.where(F.col("on_time_count") > 0).select(
+            self.key, "_start", F.lit(0).cast("bigint").alias("late_no"), F.col("on_time_count").alias("count"),
+            F.lit(1).alias("_before_late"), F.lit(None).cast("bigint").alias("late_seq"),
+        )
+
     def firings(self, to_time) -> DataFrame:
-        """Every firing: window, its number among late re-firings (0 for the first) and the count reported."""
+        """Every firing: its window, the firing's number from 1, the count reported, and the late row that caused it.
+
+        ``late_no`` numbers the firings that late rows caused; it is 0 for the one that the watermark caused.
+        """
         out = self.spark.read.parquet(self.folder + "/firings")
-        return out.select(self.key, to_time(F.col("_start")).alias("window_start"), "late_no", "count")
+        start = F.col("_start")
+        return out.select(
+            self.key, to_time(start).alias("window_start"), to_time(start + self.size).alias("window_end"),
+            (F.col("late_no") + F.col("_before_late")).cast("int").alias("firing"), "count", "late_seq", "late_no",
+        )
 
     def finish(self) -> None:
-        last = _latest_before(self.spark, self.folder + "/meta", FINAL_EMIT)
+        last = self.state.last()
         if last is None:
             return
-        state = self.spark.read.parquet(self.folder + "/state").where(F.col("batch_id") == last).drop("batch_id")
+        state = self.state.table("counts", last, self.counted)
         state.write.mode("overwrite").parquet(f"{self.folder}/final/emit={FINAL_EMIT}")
         # end of input closes the windows the watermark has not passed: their first firing
-        max_t = self.spark.read.parquet(self.folder + "/meta").where(F.col("batch_id") == last).first()["max_t"]
-        open_windows = state.where(F.col("on_time_count") > 0)
+        max_t = self.state.values(last)["max_t"]
+        open_windows = state
         if max_t is not None:
             open_windows = open_windows.where(F.col("_start") + F.lit(self.size) > F.lit(max_t - self.delay))
-        open_windows.select(
-            self.key, "_start", F.lit(0).cast("bigint").alias("late_no"), F.col("on_time_count").alias("count")
-        ).write.mode("overwrite").parquet(f"{self.folder}/firings/batch_id={FINAL_EMIT}")
+        self._first_firings(open_windows).write.mode("overwrite").parquet(f"{self.folder}/firings/batch_id={FINAL_EMIT}")
 
     def run(self, stream: DataFrame, trigger_once: bool = False) -> None:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.folder + "/checkpoint")
@@ -164,3 +169,20 @@ def tumbling_count_late_stream(spark: SparkSession, base: str) -> DataFrame:
 def late_rows_side_output_stream(spark: SparkSession, base: str) -> DataFrame:
     """The side output of the continuous late-data job: rows too late even for the lateness, unchanged."""
     return late_click_job(spark, base).dropped(SCHEMAS["user_behavior"])
+
+
+def tumbling_count_firings(spark: SparkSession, base: str) -> DataFrame:
+    """Every firing of the late-data windows: once when the watermark passes the end, then for every late row."""
+    fired = late_click_job(spark, base).firings(F.timestamp_seconds)
+    return fired.select("behavior", "window_start", "window_end", "firing", F.col("count").alias("cnt"), "late_seq")
+
+
+TUMBLING_COUNT_FIRINGS_SQL = """
+WITH m AS (SELECT *, ts // 10 * 10 AS w, max(ts) OVER (ORDER BY arrival, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM user_behavior),
+c AS (SELECT *, mb IS NULL OR mb - 3 < w + 10 AS on_time FROM m WHERE mb IS NULL OR mb - 3 < w + 12),
+f AS (SELECT behavior, w, count(*) AS cnt, NULL AS late_seq, NULL AS arrival FROM c WHERE on_time GROUP BY ALL
+      UNION ALL SELECT behavior, w, 1, seq, arrival FROM c WHERE NOT on_time)
+SELECT behavior, make_timestamp(w * 1000000) AS window_start, make_timestamp((w + 10) * 1000000) AS window_end,
+       CAST(row_number() OVER o AS INTEGER) AS firing, CAST(sum(cnt) OVER o AS BIGINT) AS cnt, late_seq
+FROM f WINDOW o AS (PARTITION BY behavior, w ORDER BY arrival NULLS FIRST, late_seq ROWS UNBOUNDED PRECEDING)
+"""

@@ -16,22 +16,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from eventflow.operators.watermark import _sortable_double, quantile_cuts
 from eventflow.sources.files import written
 
 
-def _between(keyed: DataFrame, cuts: list[float]) -> list[DataFrame]:
-    """Consecutive ranges of the replay key, one more than there are cuts."""
-    bounds = [None, *cuts, None]
+def _between(df: DataFrame, column: str, cuts: list[float]) -> list[DataFrame]:
+    """Consecutive ranges of ``column``, one more than there are cuts.
+
+    The stored column itself is compared, so a scan skips the parts of the table outside the range.
+    """
+    is_time = isinstance(df.schema[column].dataType, TimestampType)
+    value = F.col(column) if is_time or isinstance(df.schema[column].dataType, IntegralType) else _sortable_double(df, column)
+    bounds = [F.timestamp_micros(F.lit(round(c))) if is_time else F.lit(c if c % 1 else int(c)) for c in cuts]
     parts = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = keyed
-        if lo is not None:
-            part = part.where(F.col("_replay_key") >= lo)
-        if hi is not None:
-            part = part.where(F.col("_replay_key") < hi)
-        parts.append(part.drop("_replay_key"))
+    for k in range(len(cuts) + 1):
+        part = df if k == 0 else df.where(value >= bounds[k - 1])
+        parts.append(part if k == len(cuts) else part.where(value < bounds[k]))
     return parts
 
 
@@ -44,12 +46,11 @@ def replay(df: DataFrame, order: list[str], landing: str, chunks: int, consume:
     lands only those that are missing, so no row arrives twice.
     """
     spark = df.sparkSession
-    keyed = df.withColumn("_replay_key", _sortable_double(df, order[0]))
     if not written(spark, landing + "-cuts"):
-        found = [(float(c),) for c in quantile_cuts(keyed, "_replay_key", chunks)]
+        found = [(float(c),) for c in quantile_cuts(df.select(_sortable_double(df, order[0]).alias("key")), "key", chunks)]
         spark.createDataFrame(found, "cut double").coalesce(1).write.mode("append").parquet(landing + "-cuts")
     cuts = sorted(r.cut for r in spark.read.schema("cut double").parquet(landing + "-cuts").distinct().collect())
-    for k, part in enumerate(_between(keyed, cuts)):
+    for k, part in enumerate(_between(df, order[0], cuts)):
         folder = f"{landing}/{k:05d}"
         if not written(spark, folder):
             part.write.mode("append").parquet(folder)

@@ -13,6 +13,8 @@ def test_late_data_job_equals_batch(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job = late_data.late_click_job(spark, base)
     assert assert_same(job.window_counts(F.timestamp_seconds), base, clickstream.TUMBLING_COUNT_LATE_SQL) > 0
+    firings = job.firings(F.timestamp_seconds).withColumnRenamed("count", "cnt").drop("late_no")
+    assert assert_same(firings, base, late_data.TUMBLING_COUNT_FIRINGS_SQL) > 0
     assert assert_same(job.dropped(late_data.SCHEMAS["user_behavior"]), base, clickstream.LATE_ROWS_SIDE_OUTPUT_SQL) > 0
 
 
