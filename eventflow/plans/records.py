@@ -17,6 +17,9 @@ from eventflow.sinks.custom import JsonLinesWriter, custom_sink
 from eventflow.sources.counters import counter_batch, counter_stream, prefixed_lines, sequence_source
 from eventflow.sources.generated import sql_insert_pipeline
 from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.delivery import DeliveryJob
+from eventflow.streaming.replay import replay
+from eventflow.streaming.words import running_word_counts
 
 RECORD_ORDER = ["emitted_at", "source", "offset", "attempt"]
 
@@ -35,21 +38,6 @@ QUALIFY row_number() OVER (PARTITION BY key, "offset", source ORDER BY emitted_a
 """
 
 
-def deliver_exactly_once(stream: DataFrame, folder: str, trigger_once: bool = False):
-    """Deliver each (source, offset) record once to the Parquet table ``folder/out``.
-
-    Replayed records are dropped by keyed de-duplication state; the file sink
-    makes a micro-batch's files visible only when its commit is logged, and a
-    re-run batch is not committed twice.  Returns the finished query.
-    """
-    records = stream.dropDuplicates(["source", "offset"]).select("source", "offset", "key")
-    writer = records.writeStream.format("parquet").option("checkpointLocation", folder + "/checkpoint")
-    writer = writer.trigger(once=True) if trigger_once else writer.trigger(availableNow=True)
-    query = writer.start(folder + "/out")
-    query.awaitTermination()
-    return query
-
-
 def exactly_once_delivery(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Every distinct (source, offset) of the merged sources, delivered once, read back from the output.
 
@@ -57,12 +45,10 @@ def exactly_once_delivery(spark: SparkSession, base: str, chunks: int = 4, run_i
     by a restarted query that resumes from the checkpoint, so replays by the
     sources and restarts of the job both add nothing.
     """
-    from eventflow.streaming.replay import replay
-
     folder = job_folder(spark, "exactly_once_delivery", run_id)
-    records = read_table(spark, base, "source_records")
-    replay(records, RECORD_ORDER, folder + "/input", chunks, lambda stream: deliver_exactly_once(stream, folder))
-    return spark.read.parquet(folder + "/out").select("source", "offset", "key")
+    job = DeliveryJob(spark, folder)
+    replay(read_table(spark, base, "source_records"), RECORD_ORDER, folder + "/input", chunks, job.run)
+    return job.delivered()
 
 
 EXACTLY_ONCE_DELIVERY_SQL = """
@@ -71,11 +57,15 @@ SELECT source, "offset", arg_min(key, attempt) AS key FROM source_records GROUP
 
 
 def resumable_counter_run(spark: SparkSession, produced: dict[str, int], folder: str) -> None:
-    """Run the counter instances up to ``produced`` (per instance) into ``folder``, resuming its checkpoint."""
+    """Run the counter instances up to ``produced`` (per instance) into ``folder``, resuming its checkpoint.
+
+    The records are written as they come, so a source that failed to resume would show.
+    """
     stream = counter_stream(spark, produced).select(
         F.col("instance").alias("source"), F.col("n").alias("offset"), F.lit("key").alias("key")
     )
-    deliver_exactly_once(stream, folder)
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", folder + "/checkpoint")
+    writer.trigger(availableNow=True).start(folder + "/out").awaitTermination()
 
 
 def counter_source_word_count(spark: SparkSession, instances: list[str], prefix: str = "c", stop: int = 5005) -> DataFrame:
@@ -115,10 +105,8 @@ def datagen_insert(spark: SparkSession, rows: int, run_id: str | None = None) ->
 
 
 def custom_row_sink(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
-    """A running word count handed row by row to user code (one file per task and micro-batch), read back."""
+    """Every row of a running word count handed to user code (one file per task and micro-batch), read back."""
     folder = job_folder(spark, "custom_row_sink", run_id)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    lines = read_table_stream(spark, base, "word_lines")
-    counts = word_count_of(tokens_of(lines))
-    custom_sink(counts, JsonLinesWriter(local + "/rows"), folder + "/checkpoint").awaitTermination()
-    return spark.read.schema("word STRING, count BIGINT, partition_id INT, epoch_id BIGINT").json(local + "/rows")
+    counts = running_word_counts(read_table_stream(spark, base, "word_lines"))
+    custom_sink(counts, JsonLinesWriter(folder + "/rows"), folder + "/checkpoint", "append").awaitTermination()
+    return spark.read.schema("word STRING, count BIGINT, partition_id INT, epoch_id BIGINT").json(folder + "/rows")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
+
+from pyarrow import fs
 
 
 class JsonLinesWriter:
@@ -11,29 +12,30 @@ class JsonLinesWriter:
 
     ``open`` creates the file of this task and micro-batch, ``process``
     appends a row, ``close`` finishes it.  A replayed epoch rewrites the same
-    file, so the folder holds every row once.
+    file, so the folder holds every row once.  ``folder`` is a path or URI on storage that all
+    workers share (a mounted folder, ``hdfs:``, ``s3:``, ``gs:``).
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = "file://" + folder[len("file:"):] if folder.startswith("file:/") and not folder.startswith("file://") else folder
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
+        self.storage, root = fs.FileSystem.from_uri(self.folder)
+        self.storage.create_dir(root)
         self.partition_id, self.epoch_id = partition_id, epoch_id
-        self.tmp = os.path.join(self.folder, f".part-{epoch_id}-{partition_id}.tmp")
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.unfinished, self.final = (f"{root}/{mark}part-{epoch_id}-{partition_id}.jsonl" for mark in (".", ""))
+        self.handle = self.storage.open_output_stream(self.unfinished)
         return True
 
     def process(self, row) -> None:
         record = row.asDict()
         record.update(partition_id=self.partition_id, epoch_id=self.epoch_id)
-        self.handle.write(json.dumps(record, ensure_ascii=False, default=str) + "\n")
+        self.handle.write((json.dumps(record, ensure_ascii=False, default=str) + "\n").encode())
 
     def close(self, error) -> None:
         self.handle.close()
-        final = os.path.join(self.folder, f"part-{self.epoch_id}-{self.partition_id}.jsonl")
         if error is None:
-            os.replace(self.tmp, final)
+            self.storage.move(self.unfinished, self.final)
 
 
 def custom_sink(stream, writer, checkpoint: str, output_mode: str = "update"):

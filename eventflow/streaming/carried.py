@@ -48,6 +48,16 @@ class CarriedStateJob:
         return self.spark.read.parquet(self.folder + "/out").drop("batch_id")
 
 
+SPAN = 10_000  # counts listed by one task at a time
+
+
+def every_count(spans: DataFrame) -> DataFrame:
+    """List as ``cnt`` all numbers from ``low`` to ``high``; a long span is dealt out in pieces, so no row holds it whole."""
+    pieces = spans.where(F.col("low") <= F.col("high")).withColumn("low", F.explode(F.sequence("low", "high", F.lit(SPAN).cast("bigint"))))
+    pieces = pieces.repartition("browser", "is_add", "low")
+    return pieces.withColumn("cnt", F.explode(F.sequence("low", F.least(F.col("low") + SPAN - 1, "high"))))
+
+
 class VisitChangelogJob(CarriedStateJob):
     """The retract changelog of visits per browser; the state is each browser's count so far."""
 
@@ -65,15 +75,12 @@ class VisitChangelogJob(CarriedStateJob):
         low_retract = F.when(known, F.col("cnt")).otherwise(F.col("_first"))
         new_count = F.coalesce(F.col("cnt"), F.lit(0)) + F.col("_added")
         ranged = joined.select("browser", low_add.alias("_la"), low_retract.alias("_lr"), new_count.alias("_c"))
-        adds = ranged.where(F.col("_la") <= F.col("_c")).select(
-            F.lit(True).alias("is_add"), "browser", F.explode(F.sequence("_la", "_c")).alias("cnt")
-        )
-        retracts = ranged.where(F.col("_lr") <= F.col("_c") - 1).select(
-            F.lit(False).alias("is_add"), "browser", F.explode(F.sequence("_lr", F.col("_c") - 1)).alias("cnt")
-        )
+        spans = F.explode(F.array(F.struct(F.lit(True).alias("is_add"), F.col("_la").alias("low"), F.col("_c").alias("high")),
+                                  F.struct(F.lit(False).alias("is_add"), F.col("_lr").alias("low"), (F.col("_c") - 1).alias("high"))))
+        changed = every_count(ranged.select("browser", spans.alias("_s")).select("browser", "_s.*"))
         updated = ranged.select("browser", F.col("_c").alias("cnt"))
         untouched = state.join(per_batch.select(F.col("browser").alias("_b")), state["browser"].eqNullSafe(F.col("_b")), "left_anti")
-        return adds.unionByName(retracts), untouched.unionByName(updated)
+        return changed.select("is_add", "browser", "cnt"), untouched.unionByName(updated)
 
 
 class MarkerFlushJob(CarriedStateJob):

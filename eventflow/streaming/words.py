@@ -90,6 +90,22 @@ def running_line_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+def _next_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How often a word had come before each of its rows, one Arrow batch at a time."""
+    seen = state.get[0] if state.exists else 0
+    for rows in batches:
+        yield pd.DataFrame({"word": [key[0]] * len(rows), "before": range(seen, seen + len(rows))})
+        seen += len(rows)
+    state.update((seen,))
+
+
+def running_word_counts(lines: DataFrame) -> DataFrame:
+    """A row for every word of a stream of lines, with how often the word has come so far."""
+    words = tokens_of(lines).select(F.col("token").alias("word"))
+    seen = words.groupBy("word").applyInPandasWithState(_next_counts, "word STRING, before BIGINT", "seen BIGINT", "append", "NoTimeout")
+    return seen.select("word", (F.col("before") + 1).alias("count"))
+
+
 def word_count_parquet_sink(spark: SparkSession, base: str, chunks: int = 4, run_id: str | None = None) -> DataFrame:
     """Every running count update written to y/m/d/h Parquet folders (Asia/Shanghai arrival); read back."""
     folder = job_folder(spark, "word_count_parquet_sink", run_id)

@@ -3,8 +3,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import clickstream_io, records
+from eventflow.plans import clickstream_io, records, words
 from eventflow.session import job_folder
+from eventflow.sinks.custom import JsonLinesWriter, custom_sink
+from eventflow.streaming.delivery import MARKS, RECORD, DeliveryJob
+from eventflow.streaming.words import running_word_counts
 from tests.compare import assert_same
 
 CASES = [
@@ -48,13 +51,36 @@ def test_number_sequence_includes_both_ends(spark):
     assert [r.value for r in records.number_sequence(spark, 3, 7).orderBy("value").collect()] == [3, 4, 5, 6, 7]
 
 
-def test_custom_row_sink_sees_every_word(spark, sf0001):
-    from eventflow.plans import words
+def test_custom_sink_gets_every_running_count(spark, scratch):
+    schema = "seq BIGINT, arrival TIMESTAMP, line STRING"
+    seen = []
+    for text in ("one world one dream", "one more"):
+        spark.createDataFrame([(1, None, text)], schema).write.mode("append").parquet(scratch + "/lines")
+        counts = running_word_counts(spark.readStream.schema(schema).parquet(scratch + "/lines"))
+        custom_sink(counts, JsonLinesWriter("file:" + scratch + "/rows"), scratch + "/state", "append").awaitTermination()
+        seen.append(sorted((r["word"], r["count"]) for r in spark.read.json(scratch + "/rows").collect()))
+    assert seen[0] == [("dream", 1), ("one", 1), ("one", 2), ("world", 1)]
+    assert seen[1] == [("dream", 1), ("more", 1), ("one", 1), ("one", 2), ("one", 3), ("world", 1)]
 
+
+def test_custom_row_sink_counts_every_word_up(spark, sf0001):
     out = records.custom_row_sink(spark, sf0001)
-    latest = out.groupBy("word").agg(F.max("count").alias("count"))
-    expected = words.word_count(spark, sf0001)
-    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, expected.collect()))
+    totals = {r["word"]: r["count"] for r in words.word_count(spark, sf0001).collect()}
+    assert sorted((r["word"], r["count"]) for r in out.collect()) == sorted((w, k + 1) for w, n in totals.items() for k in range(n))
+
+
+def test_delivery_keeps_one_mark_per_source_and_adds_nothing_twice(spark, scratch):
+    job = DeliveryJob(spark, scratch)
+    emit = lambda *rows: spark.createDataFrame([(s, o, f"k{o}") for s, o in rows], RECORD)
+    first, second = emit(("a", 1), ("a", 2), ("b", 1), ("a", 2)), emit(("a", 2), ("a", 3), ("b", 1), ("c", 1))
+    job.process(first, 0)
+    job.process(second, 1)
+    # a batch that failed half-way is not visible, and one committed again overwrites itself
+    emit(("z", 9)).write.parquet(scratch + "/out/batch_id=2")
+    DeliveryJob(spark, scratch).process(second, 1)
+    found = sorted((r.source, r.offset) for r in job.delivered().collect())
+    assert found == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
+    assert sorted(map(tuple, job.state.table("marks", 1, MARKS).collect())) == [("a", 3), ("b", 1), ("c", 1)]
 
 
 def test_csv_round_trip(spark, odd, scratch):
