@@ -68,3 +68,9 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written in this run, on whatever storage it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
