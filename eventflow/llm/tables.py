@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.session import job_folder
+from eventflow.session import job_folder, remove_own_folder
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_CLASS = r"[\x20\x09-\x0D]+"
@@ -25,4 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     folder = f"{job_folder(spark, name)}/table"
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    found = spark.read.schema(df.schema).parquet(folder)
+    found.stored_in = folder
+    return found
+
+
+def discard(table: DataFrame) -> None:
+    """Delete what ``stored`` wrote for this table; nothing may read it any more."""
+    remove_own_folder(table.sparkSession, table.stored_in)
