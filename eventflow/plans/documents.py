@@ -23,6 +23,7 @@ from eventflow.operators.search import (
     terms_buckets,
 )
 from eventflow.session import job_folder
+from eventflow.sinks.files import published
 from eventflow.sources.tables import read_table
 
 DOC_COLUMNS = ["doc_id", "name", "age", "salary", "team", "address", "hobbies"]
@@ -167,9 +168,10 @@ FROM person_docs WHERE age >= 35 AND team IS NOT NULL GROUP BY team ORDER BY doc
 """
 
 
-def document_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The index after its ``index`` requests: inserts and full replacements."""
-    return idx.upsert_documents(people(spark, base), changes(spark, base, "index"), "doc_id", "change_seq").select(*DOC_COLUMNS)
+def document_upsert(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """The index after its ``index`` requests (inserts and full replacements), published as a new snapshot."""
+    merged = idx.upsert_documents(people(spark, base), changes(spark, base, "index"), "doc_id", "change_seq")
+    return published(merged.select(*DOC_COLUMNS), job_folder(spark, "document_upsert", run_id) + "/snapshot")
 
 
 DOCUMENT_UPSERT_SQL = """
@@ -223,15 +225,10 @@ FROM (SELECT DISTINCT doc_id FROM person_changes) r LEFT JOIN person_docs p ON p
 """
 
 
-def document_apply_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The index after the whole change log, applied in order."""
-    return idx.apply_changes(people(spark, base), changes(spark, base), "doc_id", "change_seq").select(*DOC_COLUMNS)
-
-
-def published(df: DataFrame, path: str) -> DataFrame:
-    """Write a table version to ``path`` (a folder named for the version) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def document_apply_changes(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """The index after the whole change log, applied in order and published as a new snapshot."""
+    merged = idx.apply_changes(people(spark, base), changes(spark, base), "doc_id", "change_seq")
+    return published(merged.select(*DOC_COLUMNS), job_folder(spark, "document_apply_changes", run_id) + "/snapshot")
 
 
 def document_history(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from eventflow.operators.ingest import parse_delimited, split_accepted
 from eventflow.operators.stateful import first_seen, rising_value_alert
 from eventflow.operators.watermark import running_max
 from eventflow.operators.windows import explode_windows
+from eventflow.session import job_folder
+from eventflow.sinks.files import published
 from eventflow.sources.tables import ARRIVAL_ORDER, read_table
 
 ORDER = ARRIVAL_ORDER["sensor_lines"]
@@ -32,9 +34,11 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return accepted.select(*READING_COLUMNS)
 
 
-def sensor_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Valid sensor lines as typed readings."""
-    return readings(spark, base)
+def sensor_ingest(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Ingest the sensor lines: write the typed readings, and the lines set aside, as two tables; returns the readings."""
+    folder = job_folder(spark, "sensor_ingest", run_id)
+    published(sensor_rejects(spark, base), folder + "/rejects")
+    return published(readings(spark, base), folder + "/readings")
 
 
 def sensor_rejects(spark: SparkSession, base: str) -> DataFrame:

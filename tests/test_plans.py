@@ -2,15 +2,21 @@
 
 import pytest
 
+from eventflow.operators.documents import apply_changes
 from eventflow.plans import access_log, clickstream, countries, documents, relational, sensors, visits, words
 
+def merged_documents(spark, base):
+    """What the change-log job publishes, before it is written."""
+    return apply_changes(documents.people(spark, base), documents.changes(spark, base), "doc_id", "change_seq")
+
+
 BATCH_JOBS = [
     clickstream.hot_items, clickstream.hot_items_sql, clickstream.event_watermark, clickstream.session_join,
     clickstream.tumbling_count_late, clickstream.behavior_interval_join, access_log.hot_pages,
     sensors.running_max_reading, sensors.count_window_sum, sensors.sliding_window_members,
     words.running_word_count, words.flush_on_marker, words.co_running_counter, visits.web_visit_changelog,
     countries.country_lookup, relational.customer_order_join, documents.document_search_bm25,
-    documents.document_apply_changes,
+    merged_documents,
 ]
 PYTHON_OPERATORS = ["ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
