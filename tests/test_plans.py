@@ -5,6 +5,7 @@ import pytest
 from eventflow.operators.documents import apply_changes
 from eventflow.plans import access_log, clickstream, countries, documents, relational, sensors, visits, words
 
+
 def merged_documents(spark, base):
     """What the change-log job publishes, before it is written."""
     return apply_changes(documents.people(spark, base), documents.changes(spark, base), "doc_id", "change_seq")
