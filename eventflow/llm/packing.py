@@ -6,9 +6,9 @@ the corpus.  It is stated as the configuration linear program (a configuration i
 set of lengths that fits into one sequence; cover every length's count with as few
 configurations as possible) and solved by multiplicative weights: a knapsack dynamic
 program finds the configuration worth most at the current prices, and lengths that
-get covered lose worth.  The fractional answer is rounded down and what remains is
-packed best fit, longest first.  Spark then gives every piece the next free place
-made for its length.
+get covered lose worth.  The fractional answer is rounded down, and what remains fills
+one sequence after another as far as it can.  Where plain best fit needs fewer sequences,
+its plan is taken.  Spark then gives every piece the next free place made for its length.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: Strings that are one token wherever they stand in a text; the file of ranks doesn't list them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 Configuration = tuple[tuple[int, int], ...]  # (length, how many), longest first
 
 
@@ -43,7 +46,7 @@ def load_encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: int = 2) -> DataFrame:
@@ -74,7 +77,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: int
         for batch in slices(batches, "text"):
             rows: list[tuple] = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.concatenate([np.asarray(encoding.encode_to_numpy(text or ""), dtype="<u4"), end])
+                ids = np.concatenate([np.asarray(encoding.encode_to_numpy(text or "", allowed_special="all"), dtype="<u4"), end])
                 start, piece = 0, 0
                 while start < len(ids):
                     length = (len(ids) - start) % size or size
@@ -113,12 +116,49 @@ def best_configuration(worth: np.ndarray, limit: np.ndarray, size: int) -> Confi
     return tuple(sorted(((n, min(k, int(limit[n]))) for n, k in found.items()), reverse=True))
 
 
+def fullest(left: np.ndarray, size: int) -> Configuration:
+    """The longest piece left, with those that fill the rest of its sequence as far as any can; long ones first."""
+    longest = int(np.flatnonzero(left)[-1])
+    room, reach, steps = size - longest, 1, []  # bit n of reach: some of the pieces seen so far have n tokens in all
+    for length in np.flatnonzero(left[: room + 1]).tolist():
+        for _ in range(min(int(left[length]) - (length == longest), room // length)):
+            steps.append((length, reach))
+            reach |= (reach << length) & ((2 << room) - 1)
+    found, total = Counter({longest: 1}), reach.bit_length() - 1
+    for length, before in reversed(steps):
+        if total >= length and before >> (total - length) & 1:
+            found[length] += 1
+            total -= length
+    return tuple(sorted(found.items(), reverse=True))
+
+
+def best_fit(count: np.ndarray, size: int) -> Counter:
+    """Longest first, each piece into the fullest sequence that has room for it; equal sequences are handled at once."""
+    by_room: list[list[tuple[Configuration, int]]] = [[] for _ in range(size + 1)]
+    for length in np.flatnonzero(count)[::-1].tolist():
+        left = int(count[length])
+        by_room[size] = [((), left)]  # as many new sequences as could be needed
+        for room in range(length, size + 1):
+            most = room // length
+            while left and by_room[room]:
+                found, n = by_room[room].pop()
+                full, more = (min(n, left // most), most) if left >= most else (1, left)
+                by_room[room - more * length].append(((*found, (length, more)), full))
+                left -= full * more
+                if n > full:
+                    by_room[room].append((found, n - full))
+    plan: Counter = Counter()
+    for found, n in (x for group in by_room[:size] for x in group):
+        plan[found] += n
+    return plan
+
+
 def plan_sequences(histogram: dict[int, int], size: int, rounds: int = 400, step: float = 0.25) -> list[tuple[Configuration, int]]:
     """Configurations and how many sequences use each, so that every piece has exactly one place.
 
     ``histogram`` holds the number of pieces of each length from 1 to ``size``.  Each round
     prices the lengths by how little of them is covered, takes the configuration worth
-    most and uses it for the share ``step`` of its scarcest length.
+    most and uses it for the share ``step`` of its scarcest length.  Never more sequences than best fit.
     """
     count = np.zeros(size + 1, dtype=np.int64)
     for length, n in histogram.items():
@@ -140,30 +180,21 @@ def plan_sequences(histogram: dict[int, int], size: int, rounds: int = 400, step
         amount[found] += used
         for n, k in found:
             covered[n] += k * used
-    fill = lambda c: sum(n * k for n, k in c)
-    left = count.copy()
+    left, rounded = count.copy(), plan.copy()
 
     def take(found: Configuration, most: int) -> None:
         n = min([most, *(int(left[length]) // k for length, k in found)])
         if n > 0:
-            plan[found] += n
+            rounded[found] += n
             for length, k in found:
                 left[length] -= n * k
 
-    for found in sorted(amount, key=lambda c: (-fill(c), c)):
+    for found in sorted(amount, key=lambda c: (-sum(n * k for n, k in c), c)):
         take(found, int(amount[found]))
-    while left.any():  # best fit, longest first, as many equal sequences at once as the counts allow
-        room, found = size, Counter()
-        while room and len(fits := np.flatnonzero(left[1 : room + 1] > 0)):
-            n = int(fits[-1]) + 1
-            k = min(room // n, int(left[n]))
-            found[n] += k
-            left[n] -= k
-            room -= n * k
-        for n, k in found.items():
-            left[n] += k
-        take(tuple(sorted(found.items(), reverse=True)), int(left.max()))
-    return sorted(plan.items())
+    while left.any():
+        take(fullest(left, size), int(left.max()))
+    plain = plan + best_fit(count, size)
+    return sorted(min(rounded, plain, key=lambda p: sum(p.values())).items())
 
 
 def places(plan: list[tuple[Configuration, int]], size: int) -> dict[str, np.ndarray]:
