@@ -1,10 +1,10 @@
 """Web archives in the WARC format, written and read through a table of payload chunks.
 
-A payload is never handled as one record: it becomes rows of (record, chunk number,
-bytes), and every chunk is an archive record of its own.  The format has a place for this:
-the first segment is the response, ``continuation`` records follow and name it.  When
-archives are read, chunks of a record pass in order through a running SHA-1, so memory
-depends on the size of a chunk and not on that of a page.
+A page's payload is cut into rows of (record number, chunk number, bytes) before anything else
+is done with it, and every chunk is an archive record of its own.  The format has a place for
+this: the first segment is the response, ``continuation`` records follow and name it.  When
+archives are read, chunks of a record pass in order through a running SHA-1.  So what is
+shuffled, written and read has the size of a chunk at most, not that of a page.
 
 Archives are written and read by Spark's text source, in any store that Spark reaches.
 Records are told apart by the first line and header of the next one; a payload that holds
@@ -18,8 +18,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventflow.llm.tables import read_corpus
 from eventflow.session import job_folder
@@ -27,6 +30,7 @@ from eventflow.session import job_folder
 VERSION = "WARC/1.1\r\n"
 MARK = VERSION + "WARC-Type: "  # begins every record
 CHUNK_BYTES = 1 << 20
+CHUNKS = "page_id long, url string, digest string, size long, number long, chunk int, last boolean, data binary"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -37,6 +41,43 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Cut the payload of every page into chunks: page_id, url, digest, size, number, chunk, last and data.
+
+    ``number`` tells records apart, also those of equal rows.  It comes from a row's place in its
+    partition, so ``pages`` must give its rows in the same order when a task is repeated, as a
+    stored table does.  A chunk also ends inside whatever would begin a record.
+    """
+    arrow, mark = to_arrow_schema(StructType.fromDDL(CHUNKS)), MARK.encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, rows, held = TaskContext.get().partitionId() << 33, [], 0
+
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
+
+        for batch in batches:
+            for page, url, html in zip(*(batch.column(c) for c in ("page_id", "url", "html")), strict=True):
+                payload = html.as_buffer() if html.is_valid else pa.py_buffer(b"")
+                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                start, chunk = 0, 0
+                while start < payload.size or not chunk:
+                    data = payload[start : start + chunk_bytes].to_pybytes()
+                    if (at := data.find(mark)) >= 0:
+                        data = data[: at + len(VERSION) + 1]
+                    start += len(data)
+                    rows.append((page.as_py(), url.as_py(), digest, payload.size, number, chunk, start == payload.size, data))
+                    chunk, held = chunk + 1, held + len(data)
+                    if held >= CHUNK_BYTES or len(rows) >= 10_000:
+                        yield out()
+                        rows, held = [], 0
+                number += 1
+        if rows:
+            yield out()
+
+    return pages.select("page_id", "url", "html").mapInArrow(run, CHUNKS)
+
+
 def archive_records(pages: DataFrame, smallest_revisit: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The text of every archive record for ``pages`` (page_id, url, html): a column ``record`` with one per row.
 
@@ -46,24 +87,13 @@ def archive_records(pages: DataFrame, smallest_revisit: int = 0, chunk_bytes: in
     and reads back as null.  Rows that repeat the smallest page_id are responses too.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    known = pages.select("page_id", "url", payload.alias("payload")).withColumns(
-        {"digest": base32_sha1(F.col("payload")), "size": F.octet_length("payload").cast("long")}
-    )
-    first = known.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    first = pages.select("page_id", base32_sha1(payload).alias("digest")).groupBy("digest").agg(F.min("page_id").alias("first_id"))
     revisit = (F.col("size") >= smallest_revisit) & F.coalesce(F.col("page_id") != F.col("first_id"), F.col("first_id").isNotNull())
-    rows = known.join(first, "digest").withColumn("revisit", revisit)
-    # cut after the W of a second mark, then into chunks
-    halves = F.split(F.col("payload").cast("string"), r"(?<=WARC/1\.1\r\nW)(?=ARC-Type: )")
-    cut = lambda part: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.octet_length(part) - 1) / chunk_bytes)).cast("int")),
-        lambda k: F.substring(F.encode(part, "UTF-8"), k * chunk_bytes + 1, F.lit(chunk_bytes)),
-    )
-    whole = (F.col("size") <= chunk_bytes) & ~F.contains(F.col("payload"), F.lit(MARK.encode()))
-    chunks = F.when(F.col("revisit"), F.array(F.lit(b""))).when(whole, F.array("payload")).otherwise(
-        F.flatten(F.transform(halves, cut))
-    )
-    rows = rows.withColumn("chunks", chunks).withColumn("n", F.size("chunks"))
-    rows = rows.select("page_id", "url", "digest", "size", "first_id", "revisit", "n", F.posexplode("chunks").alias("chunk", "data"))
+    rows = payload_chunks(pages, chunk_bytes).join(first, "digest").withColumn("revisit", revisit).filter("chunk = 0 or not revisit")
+    rows = rows.withColumns({
+        "data": F.when(F.col("revisit"), F.lit(b"")).otherwise(F.col("data")),
+        "several": ~F.col("revisit") & ((F.col("chunk") > 0) | ~F.col("last")),
+    })
 
     name = lambda page, k: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.when(k > 0, F.concat(F.lit(":"), k)).otherwise(""), F.lit(">"))
     header = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit("\r\n"))
@@ -76,9 +106,10 @@ def archive_records(pages: DataFrame, smallest_revisit: int = 0, chunk_bytes: in
         header("WARC-Date", F.lit("1970-01-01T00:00:00Z")),  # the pages carry no time of their own
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         header("Payload-Length", F.col("size").cast("string")),
-        F.when(F.col("n") > 1, header("WARC-Segment-Number", (F.col("chunk") + 1).cast("string"))).otherwise(""),
+        header("Record-Number", F.col("number").cast("string")),
+        F.when(F.col("several"), header("WARC-Segment-Number", (F.col("chunk") + 1).cast("string"))).otherwise(""),
         F.when(F.col("chunk") > 0, header("WARC-Segment-Origin-ID", name(F.col("page_id"), F.lit(0)))).otherwise(""),
-        F.when((F.col("n") > 1) & (F.col("chunk") == F.col("n") - 1), header("WARC-Segment-Total-Length", F.col("size").cast("string"))).otherwise(""),
+        F.when(F.col("several") & F.col("last"), header("WARC-Segment-Total-Length", F.col("size").cast("string"))).otherwise(""),
         F.when(F.col("revisit"), F.concat(header("WARC-Refers-To", name(F.col("first_id"), F.lit(0))), header("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         header("Content-Type", F.lit("text/html; charset=utf-8")),
         header("Content-Length", F.octet_length("data").cast("string")),
@@ -93,7 +124,7 @@ def write_archives(records: DataFrame, folder: str) -> None:
 
 
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The chunk table of archives: page_id, record_type, refers_to, size, digest, chunk and data.
+    """The chunk table of archives: page_id, record_type, refers_to, size, digest, number, chunk, whole and data.
 
     page_id and the others come from the headers; data is the chunk's part of the payload.
     """
@@ -109,6 +140,7 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
         page(value("WARC-Refers-To")).alias("refers_to"),
         value("Payload-Length").cast("long").alias("size"),
         F.substring(value("WARC-Payload-Digest"), 6, 32).alias("digest"),
+        value("Record-Number").try_cast("long").alias("number"),
         F.coalesce(value("WARC-Segment-Number").try_cast("int") - 1, F.lit(0)).alias("chunk"),
         (value("WARC-Segment-Number") == "").alias("whole"),
         data.alias("data"),
@@ -118,31 +150,30 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def payload_digests(chunks: DataFrame) -> DataFrame:
     """Length and SHA-1 of each payload that was stored in several chunks, carried from one chunk to the next.
 
-    ``chunks`` has page_id, digest, chunk and data.  Rows of one record are told from those of
-    others by page_id and the digest that their headers state.
+    ``chunks`` has page_id, number, chunk and data; the number tells the records of an archive apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, state, size = None, None, 0
-        schema = pa.schema([("page_id", pa.int64()), ("digest", pa.string()), ("read_size", pa.int64()), ("read_digest", pa.string())])
+        schema = pa.schema([("page_id", pa.int64()), ("number", pa.int64()), ("read_size", pa.int64()), ("read_digest", pa.string())])
 
         def done() -> pa.RecordBatch:
             row = [*key, size, base64.b32encode(state.digest()).decode()]
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            for page, digest, chunk, data in zip(*(batch.column(c) for c in ("page_id", "digest", "chunk", "data")), strict=True):
-                if (page.as_py(), digest.as_py()) != key or chunk.as_py() == 0:
+            for page, number, data in zip(*(batch.column(c) for c in ("page_id", "number", "data")), strict=True):
+                if (page.as_py(), number.as_py()) != key:
                     if key:
                         yield done()
-                    key, state, size = (page.as_py(), digest.as_py()), hashlib.sha1(), 0
+                    key, state, size = (page.as_py(), number.as_py()), hashlib.sha1(), 0
                 state.update(data.as_buffer())
                 size += len(data.as_buffer())
         if key:
             yield done()
 
-    ordered = chunks.select("page_id", "digest", "chunk", "data").repartition("page_id", "digest").sortWithinPartitions("page_id", "digest", "chunk")
-    return ordered.mapInArrow(run, "page_id long, digest string, read_size long, read_digest string")
+    ordered = chunks.select("page_id", "number", "chunk", "data").repartition("number").sortWithinPartitions("number", "chunk")
+    return ordered.mapInArrow(run, "page_id long, number long, read_size long, read_digest string")
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
