@@ -1,9 +1,8 @@
 """Continuous jobs whose state is a small table carried from micro-batch to micro-batch.
 
-Each job keeps its state under ``folder/state/batch_id=N`` and its output
-under ``folder/out/batch_id=N``.  A micro-batch reads the state of the
-latest earlier batch, so a batch replayed after a restart starts from the
-same state and overwrites its own output and state.
+The output of a micro-batch goes under ``folder/out/batch_id=N``.  Its state is kept by
+``CarriedState``, so a batch replayed after a restart starts from the same state and overwrites
+its own output.
 """
 
 from __future__ import annotations
@@ -15,29 +14,27 @@ from eventflow.operators.stateful import flush_on_marker
 from eventflow.plans.words import TOKEN_ORDER, tokens_of
 from eventflow.session import job_folder
 from eventflow.sources.tables import ARRIVAL_ORDER, read_table
-from eventflow.streaming.ranking import _latest_before
 from eventflow.streaming.replay import replay
+from eventflow.streaming.state import CarriedState
 
 
 class CarriedStateJob:
-    """Base of a micro-batch job with carried state; subclasses implement ``step``."""
+    """Base of a micro-batch job that carries one table; subclasses name its columns and implement ``step``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    carried: str
 
-    def state_before(self, batch_id: int):
-        prev = _latest_before(self.spark, self.folder + "/state", batch_id)
-        if prev is None:
-            return None
-        return self.spark.read.parquet(self.folder + "/state").where(F.col("batch_id") == prev).drop("batch_id")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder, self.state = folder, CarriedState(spark, folder + "/state")
 
-    def step(self, batch: DataFrame, state):
+    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Output and new state of a micro-batch, from its rows and the state before (empty at first)."""
         raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        out, state = self.step(batch, self.state_before(batch_id))
+        before = self.state.table("carried", self.state.last(batch_id), self.carried)
+        out, state = self.step(batch, before)
         out.write.mode("overwrite").parquet(f"{self.folder}/out/batch_id={batch_id}")
-        state.write.mode("overwrite").parquet(f"{self.folder}/state/batch_id={batch_id}")
+        self.state.save(batch_id, {"carried": state})
 
     def run(self, stream: DataFrame, trigger_once: bool = False) -> None:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.folder + "/checkpoint")
@@ -45,7 +42,7 @@ class CarriedStateJob:
         writer.start().awaitTermination()
 
     def output(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder + "/out").drop("batch_id")
+        return self.state.spark.read.parquet(self.folder + "/out").drop("batch_id")
 
 
 SPAN = 10_000  # counts listed by one task at a time
@@ -61,13 +58,13 @@ def every_count(spans: DataFrame) -> DataFrame:
 class VisitChangelogJob(CarriedStateJob):
     """The retract changelog of visits per browser; the state is each browser's count so far."""
 
-    def step(self, batch: DataFrame, state):
+    carried = "browser STRING, cnt BIGINT"
+
+    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
         per_batch = batch.groupBy("browser").agg(
             F.min_by(F.col("page_url").isNotNull().cast("bigint"), F.col("seq")).alias("_first"),
             F.sum(F.col("page_url").isNotNull().cast("bigint")).alias("_added"),
         )
-        if state is None:
-            state = self.spark.createDataFrame([], "browser STRING, cnt BIGINT")
         joined = per_batch.join(state.withColumnRenamed("browser", "_b"), per_batch["browser"].eqNullSafe(F.col("_b")), "left")
         known = F.col("cnt").isNotNull()
         # a new browser adds c0..c; a known one retracts and re-adds from its previous count
@@ -86,14 +83,14 @@ class VisitChangelogJob(CarriedStateJob):
 class MarkerFlushJob(CarriedStateJob):
     """Marker flushes over a token stream; the state is the buffer after the last marker."""
 
+    carried = "arrival TIMESTAMP, seq BIGINT, pos INT, token STRING"
+
     def __init__(self, spark: SparkSession, folder: str, marker: str = "END"):
         super().__init__(spark, folder)
         self.marker = marker
 
-    def step(self, batch: DataFrame, state):
-        toks = tokens_of(batch).select(*TOKEN_ORDER, "token")
-        if state is not None:
-            toks = state.unionByName(toks)
+    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        toks = state.unionByName(tokens_of(batch).select(*TOKEN_ORDER, "token"))
         out = flush_on_marker(toks, "token", self.marker, TOKEN_ORDER)
         last = toks.where(F.col("token") == self.marker).select(F.max(F.struct(*TOKEN_ORDER))).scalar()
         rest = toks.where(last.isNull() | (F.struct(*TOKEN_ORDER) > last))

@@ -5,8 +5,12 @@ window sliding by 5 min, top 5 by count then item id.  After each
 micro-batch, the windows the batch touched are ranked again; rows that left
 a window's ranking are retracted (``is_add`` false) and rows that entered it
 are added (``is_add`` true).  Applying the whole changelog in order leaves
-the final ranking.  Counts and rankings are kept per micro-batch id, so a
-replayed batch writes the same changes again in place.
+the final ranking.
+
+A micro-batch adds its own counts per item and five minutes to a table and
+never rewrites those of others; the rankings before and after it are both
+counted from there, for the windows that it touched.  So a replayed batch
+writes the same counts and changes again in place.
 """
 
 from __future__ import annotations
@@ -15,54 +19,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.topn import top_n_per_group
-from eventflow.operators.windows import sliding_count
+from eventflow.operators.windows import explode_windows, floor_to, window_ends
 from eventflow.session import job_folder
+from eventflow.sinks.files import published
 from eventflow.sources.tables import ARRIVAL_ORDER, read_table
-from eventflow.streaming.ranking import _latest_before
 from eventflow.streaming.replay import replay
 
 HOUR = 3600
 FIVE_MINUTES = 300
+PANES = "item_id BIGINT, pane BIGINT, cnt BIGINT, batch_id BIGINT"
 
 
 class ChangelogJob:
     def __init__(self, spark: SparkSession, folder: str, n: int = 5):
         self.spark, self.folder, self.n = spark, folder, n
 
-    def _state(self, name: str, prev_id):
-        if prev_id is None:
-            return None
-        return self.spark.read.parquet(f"{self.folder}/{name}").where(F.col("batch_id") == prev_id).drop("batch_id")
+    def ranked(self, counts: DataFrame, count: str) -> DataFrame:
+        rows = counts.where(F.col(count) > 0).select("window_end", "item_id", F.col(count).alias("cnt"))
+        return top_n_per_group(rows, ["window_end"], [F.desc("cnt"), F.asc("item_id")], self.n, "row_num").select(
+            "window_end", "row_num", "item_id", "cnt"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prev_id = _latest_before(self.spark, self.folder + "/counts", batch_id)
-        views = batch.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull()).select("item_id", "ts")
-        fresh = sliding_count(views, ["item_id"], "ts", HOUR, FIVE_MINUTES, "cnt").persist()
-        touched = fresh.select("window_end").distinct()
-        counts = fresh
-        old_counts = self._state("counts", prev_id)
-        if old_counts is not None:
-            counts = old_counts.unionByName(fresh).groupBy("item_id", "window_end").agg(F.sum("cnt").alias("cnt"))
-        counts = counts.persist()
-        ranked = top_n_per_group(
-            counts.join(touched, "window_end"), ["window_end"], [F.desc("cnt"), F.asc("item_id")], self.n, "row_num"
-        ).select("window_end", "row_num", "item_id", "cnt")
-        old_rank = self._state("rankings", prev_id)
-        if old_rank is None:
-            old_rank = ranked.limit(0)
-        old_touched = old_rank.join(touched, "window_end")
-        changes = (
-            old_touched.exceptAll(ranked).withColumn("is_add", F.lit(False))
-            .unionByName(ranked.exceptAll(old_touched).withColumn("is_add", F.lit(True)))
+        views = batch.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull())
+        fresh = views.groupBy("item_id", floor_to("ts", FIVE_MINUTES).alias("pane")).agg(F.count(F.lit(1)).alias("cnt"))
+        fresh = published(fresh, f"{self.folder}/panes/batch_id={batch_id}")
+        touched = fresh.select("pane").distinct().select(
+            F.explode(window_ends("pane", HOUR, FIVE_MINUTES)).alias("window_end")
+        ).distinct()
+        low, high = fresh.agg(F.min("pane"), F.max("pane")).first()
+        # no pane further than a window away from what is new can matter
+        panes = self.spark.read.schema(PANES).parquet(self.folder + "/panes").where(
+            (F.col("batch_id") <= batch_id) & F.col("pane").between(F.lit(low) - HOUR, F.lit(high) + HOUR)
+        )
+        panes = panes.groupBy("item_id", "pane").agg(
+            F.sum("cnt").alias("after"), F.sum(F.when(F.col("batch_id") < batch_id, F.col("cnt")).otherwise(0)).alias("before")
+        )
+        windows = explode_windows(panes, "pane", HOUR, FIVE_MINUTES).join(touched, "window_end", "left_semi")
+        counts = windows.groupBy("window_end", "item_id").agg(F.sum("after").alias("after"), F.sum("before").alias("before")).persist()
+        before, after = self.ranked(counts, "before"), self.ranked(counts, "after")
+        changes = before.exceptAll(after).withColumn("is_add", F.lit(False)).unionByName(
+            after.exceptAll(before).withColumn("is_add", F.lit(True))
         )
         changes.withColumn("step", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{self.folder}/changes/batch_id={batch_id}"
         )
-        rankings = old_rank.join(touched, "window_end", "left_anti").unionByName(ranked)
-        counts.write.mode("overwrite").parquet(f"{self.folder}/counts/batch_id={batch_id}")
-        rankings.write.mode("overwrite").parquet(f"{self.folder}/rankings/batch_id={batch_id}")
         counts.unpersist()
-        fresh.unpersist()
 
     def run(self, stream: DataFrame) -> None:
         (

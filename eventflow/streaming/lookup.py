@@ -1,8 +1,7 @@
 """The broadcast code-to-name lookup as a continuous job.
 
 Facts and updates arrive interleaved in one stream, tagged by side.  The
-lookup state is the latest update of every code (one row per code); it is
-kept per micro-batch id under the job folder.  In each micro-batch the facts
+lookup state is the latest update of every code (one row per code).  In each micro-batch the facts
 are matched against that state plus the batch's own updates with the as-of
 rule (latest update strictly before the fact), and the state is advanced.  A
 fact that finds no update is dropped and never revisited.
@@ -16,22 +15,21 @@ from pyspark.sql import functions as F
 from eventflow.operators.joins import as_of_lookup
 from eventflow.session import job_folder
 from eventflow.sources.tables import read_table
-from eventflow.streaming.ranking import _latest_before
 from eventflow.streaming.replay import replay
+from eventflow.streaming.state import CarriedState
 
 ORDER = ["arrival", "seq"]
+UPDATES = "seq BIGINT, code STRING, name STRING, arrival TIMESTAMP"
 
 
 class LookupJob:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self.state = CarriedState(spark, folder + "/state")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prev_id = _latest_before(self.spark, self.folder + "/state", batch_id)
-        updates = batch.where(F.col("side") == "update").select("seq", "code", "name", "arrival")
-        if prev_id is not None:
-            known = self.spark.read.parquet(self.folder + "/state").where(F.col("batch_id") == prev_id).drop("batch_id")
-            updates = known.unionByName(updates)
+        known = self.state.table("updates", self.state.last(batch_id), UPDATES)
+        updates = batch.where(F.col("side") == "update").select("seq", "code", "name", "arrival").unionByName(known)
         facts = batch.where(F.col("side") == "fact").select("seq", "code", "arrival")
         matched = as_of_lookup(facts, updates, "code", "code", "arrival", ORDER, "name")
         matched.select("seq", "code", "name").write.mode("overwrite").parquet(f"{self.folder}/out/batch_id={batch_id}")
@@ -41,7 +39,7 @@ class LookupJob:
             .agg(F.max_by(F.struct("seq", "name", "arrival"), F.struct(*ORDER)).alias("_u"))
             .select("_u.seq", "code", "_u.name", "_u.arrival")
         )
-        latest.write.mode("overwrite").parquet(f"{self.folder}/state/batch_id={batch_id}")
+        self.state.save(batch_id, {"updates": latest})
 
     def run(self, stream: DataFrame, trigger_once: bool = False) -> None:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.folder + "/checkpoint")

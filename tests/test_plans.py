@@ -13,7 +13,7 @@ def merged_documents(spark, base):
 
 BATCH_JOBS = [
     clickstream.hot_items, clickstream.hot_items_sql, clickstream.event_watermark, clickstream.session_join,
-    clickstream.tumbling_count_late, clickstream.behavior_interval_join, access_log.hot_pages,
+    clickstream.tumbling_count_late, clickstream.behavior_interval_join, access_log.ranked_pages,
     sensors.running_max_reading, sensors.count_window_sum, sensors.sliding_window_members,
     words.running_word_count, words.flush_on_marker, words.co_running_counter, visits.web_visit_changelog,
     countries.country_lookup, relational.customer_order_join, documents.document_search_bm25,
