@@ -80,7 +80,8 @@ def run_sessions(rows: DataFrame, folder: str, gap_s: int = 5, trigger_once: boo
     sessions = (
         rows.withColumn("item_id", F.col("item_id").cast("string"))  # a number next to a NULL would lose digits in pandas
         .withWatermark("arrival", "0 seconds")
-        .groupBy(group.alias("users"))
+        .withColumn("users", group)
+        .groupBy("users")
         .applyInPandasWithState(session_function(gap_s * 1_000_000), SESSION_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
