@@ -1,6 +1,7 @@
 """Operators checked against brute-force models on generated rows (NULL keys, ties and copies included)."""
 
 import datetime as dt
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from eventflow.operators.joins import interval_join
 from eventflow.operators.scan import keyed_scan
 from eventflow.operators.sessions import gap_sessions
 from eventflow.operators.watermark import running_max
-from eventflow.operators.windows import sliding_count
+from eventflow.operators.windows import contenders, count_ranges, each_window, end_after, last_end, levels, sliding_count, top_n_of_windows
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 40), st.integers(-5, 5)), min_size=1, max_size=40
@@ -130,3 +131,25 @@ def test_running_max_on_empty_and_constant_input(spark):
     same = spark.createDataFrame([("a", 5, 1, 0), ("a", 5, 2, 1)], "k string, t long, v long, seq long")
     got = sorted((r.seq, r.mb) for r in running_max(same, "v", ["t", "seq"], "mb", equal_width=True).collect())
     assert got == [(0, None), (1, 1)]
+
+
+@SETTINGS
+@given(rows=ROWS, n=st.integers(1, 3))
+def test_top_n_of_windows_matches_model(spark, rows, n):
+    df = _frame(spark, [(k or "c", t, v) for k, t, v in rows])
+    ranges = count_ranges(df, ["k"], end_after("t", 12, 2), last_end("t", 12, 2))
+    got = {(r.window_end, r["rank"]): (r.k, r["count"]) for r in top_n_of_windows(ranges, "k", n, 12, 2).collect()}
+    expected = {}
+    for end in range(-20, 80, 2):
+        seen = Counter(k or "c" for k, t, _ in rows if end - 12 <= t < end)
+        for rank, (k, c) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:n], 1):
+            expected[(end, rank)] = (k, c)
+    assert got == expected
+
+
+def test_windows_that_cannot_reach_the_ranking_are_not_written_out(spark):
+    # eight keys are seen all the time, 400 once each
+    rows = [(f"often{i}", t) for i in range(8) for t in range(0, 2000, 5)] + [(f"once{i}", i * 5) for i in range(400)]
+    ranges = count_ranges(spark.createDataFrame(rows, "k string, t long"), ["k"], end_after("t", 600, 5), last_end("t", 600, 5))
+    assert each_window(levels(ranges, ["k"], 5), 5).count() > 400 * 120
+    assert each_window(contenders(ranges, "k", 5, 600, 5), 5).count() < 20_000
