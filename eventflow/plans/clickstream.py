@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import seconds_to_ts, utc_text
 from eventflow.operators.joins import interval_join
 from eventflow.operators.sessions import gap_sessions
-from eventflow.operators.topn import top_n_per_group, top_n_report
+from eventflow.operators.topn import top_n_report
 from eventflow.operators.watermark import classify_tumbling, running_max
-from eventflow.operators.windows import floor_to, sliding_count
+from eventflow.operators.windows import count_ranges, end_after, floor_to, last_end, sliding_count, top_n_of_windows
 from eventflow.sources.tables import ARRIVAL_ORDER, read_table
 
 HOUR = 3600
@@ -34,10 +34,12 @@ def item_window_counts_of(clicks: DataFrame, size: int = HOUR, slide: int = FIVE
     return counts.select("item_id", (F.col("window_end") * 1000).alias("window_end"), "view_count")
 
 
-def rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+def rank_items(clicks: DataFrame, n: int = TOP_N, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
     """Top ``n`` items per window: count descending, then item id ascending."""
-    ranked = top_n_per_group(counts, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
-    return ranked.select("window_end", "rank", "item_id", "view_count")
+    seen = views(clicks).select("item_id", "ts")
+    ranges = count_ranges(seen, ["item_id"], end_after("ts", size, slide), last_end("ts", size, slide), "view_count")
+    ranked = top_n_of_windows(ranges, "item_id", n, size, slide, "view_count")
+    return ranked.select((F.col("window_end") * 1000).alias("window_end"), "rank", "item_id", "view_count")
 
 
 def item_window_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +57,7 @@ GROUP BY ALL
 
 def hot_items(spark: SparkSession, base: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most viewed items of every 1 h window sliding by 5 min, over the whole stream."""
-    return rank_items(item_window_counts(spark, base), n)
+    return rank_items(read_table(spark, base, "user_behavior"), n)
 
 
 HOT_ITEMS_SQL = """
