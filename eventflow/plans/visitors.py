@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import seconds_to_ts
 from eventflow.operators.topn import top_n_per_group
 from eventflow.operators.windows import floor_to
+from eventflow.session import job_folder, shuffle_partitions
+from eventflow.sinks.files import published
 from eventflow.sources.tables import read_table
 
 HOUR = 3600
 TOP_N = 5
 SPLIT_ITEMS = 500  # items of one user and hour in one task, about
+BUSY_PAIRS = 1_000_000  # pairs of items that a user may link before they are no longer all listed, about
+LOW_FIRST, HIGH_FIRST = 1, 2  # the high item may be among the first of the low one, and the other way round
 
 
 def hourly_visitors(spark: SparkSession, base: str) -> DataFrame:
@@ -74,15 +78,20 @@ FROM (SELECT category_id, 1 AS step FROM v UNION ALL SELECT category_id, 2 FROM
 """
 
 
-def viewed_together(views: DataFrame, within: int = HOUR) -> DataFrame:
-    """Pairs of different items (``low`` < ``high``) and how many users viewed both at most ``within`` seconds apart.
+def item_spans(views: DataFrame, within: int = HOUR) -> DataFrame:
+    """First and last view of every item per user and span of ``within`` seconds.
+
+    Two views in one span are always near enough, and in neighbouring spans it is enough to look at an item's
+    last view in the earlier one and its first in the later one.  So repeated views vanish before they are paired.
+    """
+    return views.groupBy("user_id", floor_to("ts", within).alias("span"), "item_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
+
+def all_links(spans: DataFrame, within: int = HOUR) -> DataFrame:
+    """Pairs of different items (``low`` < ``high``) that a user viewed at most ``within`` seconds apart: (user_id, low, high).
 
-    ``views`` has user_id, item_id and ts.  Time is cut into spans of ``within``: two views in one span are always near
-    enough, and in neighbouring spans it is enough to look at an item's last view in the earlier one and its
-    first in the later one.  So repeated views vanish before the join.  A span in which a user viewed
-    very many items is split by item over several tasks.
+    ``spans`` come from ``item_spans``.  A span in which a user viewed very many items is split by item over several tasks.
     """
-    spans = views.groupBy("user_id", floor_to("ts", within).alias("span"), "item_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     size = spans.groupBy("user_id", "span").agg(F.count(F.lit(1)).alias("items"))
     parts = size.where(F.col("items") > SPLIT_ITEMS).select("user_id", "span", F.ceil(F.col("items") / SPLIT_ITEMS).cast("int").alias("parts"))
     left = spans.join(parts, ["user_id", "span"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -94,15 +103,113 @@ def viewed_together(views: DataFrame, within: int = HOUR) -> DataFrame:
     right = spans.join(sizes, ["user_id", "span"], "left")
     right = right.select("user_id", "span", F.col("item_id").alias("b"), "first", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
     near = F.when(F.col("own") == F.col("span"), F.col("a") < F.col("b")).otherwise((F.col("a") != F.col("b")) & (F.col("first") - F.col("last") <= within))
-    pairs = left.join(right, ["user_id", "span", "part"]).where(near)
-    return pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.countDistinct("user_id").alias("users"))
+    return _ordered(left.join(right, ["user_id", "span", "part"]).where(near))
+
+
+def _ordered(pairs: DataFrame, *more: str) -> DataFrame:
+    return pairs.select("user_id", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), *more)
+
+
+def viewed_together(views: DataFrame, within: int = HOUR) -> DataFrame:
+    """All pairs of different items (``low`` < ``high``) and how many users viewed both at most ``within`` seconds apart."""
+    return all_links(item_spans(views, within), within).groupBy("low", "high").agg(F.countDistinct("user_id").alias("users"))
+
+
+def short_links(views: DataFrame, n: int = TOP_N, within: int = HOUR) -> DataFrame:
+    """What ``all_links`` finds, each row once, for users who view few items in a span, with a column ``ranks``.
+
+    Their items are paired within one row for each span, so only the views are shuffled.  ``ranks`` tells for which of
+    the two items the other is among the ``n`` smallest of the span; if nobody else links them, it can be ranked only there.
+    """
+    dealt = item_spans(views.where(F.col("user_id").isNotNull()).repartition(shuffle_partitions(views.sparkSession), "user_id"), within)
+    seen = dealt.groupBy("user_id", "span").agg(F.sort_array(F.collect_list(F.struct("item_id", "first", "last"))).alias("here"))
+    along = Window.partitionBy("user_id").orderBy("span")
+    follows = F.lead("span").over(along) == F.col("span") + within
+    seen = seen.select("user_id", "here", F.when(follows, F.lead("here").over(along)).alias("later"))
+    each = seen.select("user_id", "here", "later", F.posexplode("here").alias("at", "one"))
+    rest = F.slice("here", F.col("at") + 2, F.size("here"))
+    near = F.filter("later", lambda x: (x["item_id"] != F.col("one.item_id")) & (x["first"] - F.col("one.last") <= within))
+    others = F.posexplode(F.when(F.col("later").isNull(), rest).otherwise(F.concat(rest, near))).alias("after", "other")
+    pairs = each.select("user_id", F.col("one.item_id").alias("a"), "at", (F.size("here") - F.col("at") - 1).alias("rest"), others)
+    ranks = F.when(F.col("at") + F.col("after") < n, LOW_FIRST).otherwise(0) + F.when(F.col("at") < n, HIGH_FIRST).otherwise(0)
+    ranks = F.when(F.col("after") < F.col("rest"), ranks).otherwise(LOW_FIRST + HIGH_FIRST)
+    pairs = pairs.select("user_id", "a", F.col("other.item_id").alias("b"), ranks.alias("ranks"))
+    return _ordered(pairs, "ranks").groupBy("user_id", "low", "high").agg(F.bit_or("ranks").alias("ranks"))
+
+
+def links_among(spans: DataFrame, asked: DataFrame, within: int = HOUR) -> DataFrame:
+    """Of the ``asked`` pairs (low, high), those that the users of ``spans`` link: (user_id, low, high), each once.
+
+    Each pair is looked up from the item that occurs in fewer spans.
+    """
+    often = spans.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = asked.join(often.select(F.col("item_id").alias("low"), F.col("n").alias("_low")), "low")
+    pairs = pairs.join(often.select(F.col("item_id").alias("high"), F.col("n").alias("_high")), "high")
+    rarer = F.col("_low") <= F.col("_high")
+    pairs = pairs.select(F.when(rarer, F.col("low")).otherwise(F.col("high")).alias("a"), F.when(rarer, F.col("high")).otherwise(F.col("low")).alias("b"))
+    around = F.explode(F.array(F.col("span") - within, F.col("span"), F.col("span") + within)).alias("span")
+    one = pairs.join(spans.withColumnRenamed("item_id", "a"), "a").select("user_id", "a", "b", F.col("first").alias("_first"), F.col("last").alias("_last"), around)
+    found = one.join(spans.withColumnRenamed("item_id", "b"), ["user_id", "span", "b"])
+    return _ordered(found.where(F.greatest(F.col("first") - F.col("_last"), F.col("_first") - F.col("last")) <= within)).distinct()
+
+
+def smallest_links(spans: DataFrame, n: int, within: int = HOUR) -> DataFrame:
+    """For every user and item the ``n`` smallest other items that the user links to it: (user_id, low, high), each once.
+
+    The smallest items are found for blocks of 1, 2, 4... seconds of each span, counted from its start and from
+    its end.  The part of a neighbouring span that is near enough is made up of a few such blocks, so an item is
+    compared with a few others, however many there are.
+    """
+    top = within.bit_length()
+    start, end = F.col("first") - F.col("span"), F.col("last") - F.col("span")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level")
+    sides = F.explode(F.array(F.struct(F.lit(False).alias("back"), start.alias("at")), F.struct(F.lit(True).alias("back"), (within - 1 - end).alias("at"))))
+    blocks = spans.select("user_id", "span", "item_id", sides.alias("side")).select("user_id", "span", "item_id", "side.*", levels)
+    blocks = blocks.withColumn("block", F.expr("shiftright(at, level)")).drop("at")
+    place = ["user_id", "span", "back", "level", "block"]
+    # one more, as the item itself may be among them
+    blocks = top_n_per_group(blocks, place, [F.asc("item_id")], n + 1).select(*place, F.col("item_id").alias("b"))
+
+    reach = F.explode(F.array(  # how much of its own span, the next one and the one before is near an item
+        F.struct(F.col("span"), F.lit(False).alias("back"), F.lit(1 << top).cast("bigint").alias("upto")),
+        F.struct((F.col("span") + within).alias("span"), F.lit(False).alias("back"), (end + 1).alias("upto")),
+        F.struct((F.col("span") - within).alias("span"), F.lit(True).alias("back"), (within - start).alias("upto")),
+    ))
+    wanted = spans.select("user_id", F.col("item_id").alias("a"), reach.alias("reach")).select("user_id", "a", "reach.*", levels)
+    wanted = wanted.withColumn("block", F.expr("shiftright(upto, level)")).where("block % 2 = 1").withColumn("block", F.col("block") - 1)
+    found = wanted.join(blocks, place).where("a <> b")
+    first = F.dense_rank().over(Window.partitionBy("user_id", "a").orderBy("b"))
+    return _ordered(found.withColumn("_rank", first).where(F.col("_rank") <= n)).distinct()
+
+
+def ranked_links(views: DataFrame, folder: str, n: int = TOP_N, within: int = HOUR) -> DataFrame:
+    """For every item the others that can be among its first ``n``, with the users who link them: (item_id, other_item, users).
+
+    The pairs of a user who views very many items in a span grow with the square of these.  Most of them are linked
+    by nobody else, and of those only the ``n`` smallest other items can be ranked.  So for such users
+    these are listed, and the pairs that another user links too.  ``folder`` keeps their views meanwhile.
+    """
+    sizes = item_spans(views, within).groupBy("user_id", "span").agg(F.count(F.lit(1)).alias("items"))
+    busy = sizes.groupBy("user_id").agg(F.sum(F.col("items") * F.col("items")).alias("pairs")).where(F.col("pairs") > BUSY_PAIRS)
+    busy = published(busy.select("user_id"), folder + "/busy-users")
+    theirs = published(item_spans(views.join(busy, "user_id", "left_semi"), within), folder + "/busy-spans")
+    others = views.join(busy, "user_id", "left_anti")
+    known = theirs.groupBy("item_id").agg(F.countDistinct("user_id").alias("fans"))
+    asked = short_links(others.join(known, "item_id", "left_semi"), n, within).select("low", "high").distinct()
+    shared = theirs.join(known.where("fans > 1"), "item_id", "left_semi")
+    links = links_among(theirs, asked, within).unionByName(all_links(shared, within)).unionByName(smallest_links(theirs, n, within)).distinct()
+    links = short_links(others, n, within).unionByName(links.withColumn("ranks", F.lit(LOW_FIRST + HIGH_FIRST)))
+    counted = links.groupBy("low", "high").agg(F.count(F.lit(1)).alias("users"), F.bit_or("ranks").alias("ranks"))
+    both = F.explode(F.array(F.struct(F.col("low").alias("item_id"), F.col("high").alias("other_item"), F.lit(LOW_FIRST).alias("side")),
+                             F.struct(F.col("high").alias("item_id"), F.col("low").alias("other_item"), F.lit(HIGH_FIRST).alias("side"))))
+    sides = counted.select(both.alias("link"), "users", "ranks").select("link.*", "users", "ranks")
+    return sides.where((F.col("users") > 1) | (F.col("ranks").bitwiseAND(F.col("side")) > 0)).select("item_id", "other_item", "users")
 
 
 def also_viewed_items(spark: SparkSession, base: str) -> DataFrame:
     """For every item the five others that most users viewed within an hour of it."""
     views = read_table(spark, base, "user_behavior").where("behavior = 'pv' AND item_id IS NOT NULL")
-    both = F.explode(F.array(F.struct(F.col("low").alias("item_id"), F.col("high").alias("other_item")), F.struct(F.col("high").alias("item_id"), F.col("low").alias("other_item"))))
-    links = viewed_together(views.select("user_id", "item_id", "ts")).select(both.alias("link"), "users").select("link.*", "users")
+    links = ranked_links(views.select("user_id", "item_id", "ts"), job_folder(spark, "also_viewed_items"))
     return top_n_per_group(links, ["item_id"], [F.desc("users"), F.asc("other_item")], TOP_N).select("item_id", "rank", "other_item", "users")
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,36 @@ def test_an_active_user_is_split_without_losing_pairs(spark, monkeypatch):
         assert found == {pair: len(users) for pair, users in expected.items()}
 
 
+def test_ranks_with_very_active_users_are_exact(spark, monkeypatch, scratch):
+    draw = random.Random(3)
+    rows = [(u, draw.randrange(60), draw.randrange(3 * 3600)) for u, n in ((1, 150), (2, 120), (3, 9), (4, 9), (5, 4)) for _ in range(n)]
+    views = spark.createDataFrame(rows, "user_id long, item_id long, ts long")
+    expected = {}
+    for u, i, t in rows:
+        for v, j, s in rows:
+            if u == v and i != j and abs(t - s) <= 600:
+                expected.setdefault(i, {}).setdefault(j, set()).add(u)
+    first = {i: sorted((-len(users), j) for j, users in others.items())[:5] for i, others in expected.items()}
+    for size, users in ((10**6, None), (500, None), (500, [1, 3, 4, 5])):
+        monkeypatch.setattr(vs, "BUSY_PAIRS", size)
+        if users:  # one very active user alone
+            first = {}
+            for i, others in expected.items():
+                left = sorted((-len(who & set(users)), j) for j, who in others.items() if who & set(users))
+                first |= {i: left[:5]} if left else {}
+            views = views.where(F.col("user_id").isin(users))
+        found = {}
+        for r in vs.ranked_links(views, f"{scratch}/{size}-{users is None}", within=600).collect():
+            found.setdefault(r.item_id, []).append((-r.users, r.other_item))
+        assert {i: sorted(others)[:5] for i, others in found.items()} == first
+
+
+def test_few_pairs_are_listed_for_a_very_active_user(spark, monkeypatch, scratch):
+    monkeypatch.setattr(vs, "BUSY_PAIRS", 1000)
+    views = spark.range(2000).selectExpr("1L AS user_id", "id * 7919 % 2000 AS item_id", "id AS ts")
+    assert vs.ranked_links(views, scratch).count() <= 2 * 5 * 2000  # of four million
+
+
 def test_each_step_of_the_funnel_counts_only_after_the_one_before(spark):
     viewed = spark.createDataFrame([(1, None, 10), (2, 5, 10)], "user_id long, category_id int, ts long")
     carts = spark.createDataFrame([(1, None, 9), (1, None, 10), (1, None, 30), (2, 5, 9), (2, None, 20)], viewed.schema)
