@@ -34,6 +34,7 @@ CONTEXT_DIVERGENCE = 4.0  # nats that a context must save over the words' overal
 CONTEXT_DISCOUNT = 0.6  # of an occurrence, taken from each word after a context for the root to deal out
 BLOCK_BYTES = 12_000_000  # of text that a task holds at once, with some thirty times as much beside it
 COMMON = 16  # words with a share of 2**-COMMON or more are told apart by how common they are; there are 2**COMMON at most
+SPELLED_WORDS = 50_000  # whose letters are held at once
 END_OF_TEXT = 1  # stands for the end of a text among the hashes of words
 
 LN10 = np.log(10)
@@ -129,8 +130,8 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ordered = values[order]
     new = np.ones(len(values), dtype=bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    place = np.empty(len(values), dtype=np.int64)
-    place[order] = np.cumsum(new) - 1
+    place = np.empty(len(values), dtype=np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
     return ordered[new], order[new], place
 
 
@@ -190,25 +191,34 @@ class Tokens:
 
 
 def tokenized(block: pa.Table) -> Tokens:
-    """Words of every text of a block, an end after each, and what comes before them."""
-    pieces, size, rows = [], 0, 0
+    """Words of every text of a block, an end after each, and what comes before them.
+
+    Each slice of the block is reduced to what is kept of it before the next one is read.
+    """
+    pieces, size, rows, kinds = [], 0, 0, 0
     for part in slices(block.to_batches(), "text"):
         data, starts, ends, row = lowered_words(part.column("text"))
-        pieces.append((data, starts + size, ends + size, row + rows, span_hashes(data, starts, ends)))
-        size, rows = size + len(data), rows + part.num_rows
-    data, starts, ends, row, hashes = map(np.concatenate, zip(*pieces, strict=True))
+        at = np.searchsorted(row, np.arange(part.num_rows + 1))
+        starts, ends = np.insert(starts, at[1:], 0), np.insert(ends, at[1:], 0)  # an end has no letters
+        at += np.arange(part.num_rows + 1)
+        last = at[1:] - 1
+        hashes = span_hashes(data, starts, ends)
+        hashes[last] = END_OF_TEXT
+        sizes = ends - starts
+        sizes[last] = 1
+        letters = np.r_[0, np.cumsum(sizes)]
+        row = np.repeat(np.arange(part.num_rows), np.diff(at))
+        begin = np.searchsorted(letters, letters[:-1] - CONTEXT_LETTERS, side="right") - 1
+        opening = begin < at[row]  # the context reaches the start of the text
+        contexts = span_hashes(hashes, np.where(opening, at[row], begin), np.arange(len(hashes))) ^ opening.astype(np.uint64)
+        words, one, place = distinct(hashes)
+        pieces.append((data, words, starts[one] + size, ends[one] + size, place + np.int32(kinds), (row + rows).astype(np.int32), mix(contexts)))
+        size, rows, kinds = size + len(data), rows + part.num_rows, kinds + len(words)
+    data, words, starts, ends, place, row, contexts = map(np.concatenate, zip(*pieces, strict=True))
     del pieces
-    at = np.searchsorted(row, np.arange(rows + 1))
-    hashes = np.insert(hashes, at[1:], np.uint64(END_OF_TEXT))
-    letters = np.r_[0, np.cumsum(np.insert(ends - starts, at[1:], 1))]
-    at += np.arange(rows + 1)
-    row = np.repeat(np.arange(rows), np.diff(at))
-    begin = np.searchsorted(letters, letters[:-1] - CONTEXT_LETTERS, side="right") - 1
-    opening = begin < at[row]  # the context reaches the start of the text
-    contexts = span_hashes(hashes, np.where(opening, at[row], begin), np.arange(len(hashes))) ^ opening.astype(np.uint64)
-    keys, one, place = distinct(hashes)
-    word = (one - row[one])[keys != END_OF_TEXT]
-    return Tokens(keys, place, row, (data, starts[word], ends[word]), mix(contexts))
+    keys, one, merged = distinct(words)
+    word = one[keys != END_OF_TEXT]
+    return Tokens(keys, merged[place], row, (data, starts[word], ends[word]), contexts)
 
 
 def owners(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
@@ -217,12 +227,37 @@ def owners(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit numbers with all lowest bytes first and all highest last, so that small ones compress well."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers with all lowest bytes first and all highest last, so that small ones compress well.
+
+    Bytes that are zero in all of them are left out; how many are left comes first.
+    """
+    if not len(values):
+        return b""
+    values = values.astype(np.uint64)
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+    if not data:
+        return np.zeros(0, np.uint64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : len(planes)] = planes.T
+    return out.view(np.uint64).reshape(-1)
+
+
+def spellings(tree: SuffixTree, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each word's letters and the edge after it, for some words at a time."""
+    out = np.zeros(len(starts))
+    for k in range(0, len(starts), SPELLED_WORDS):
+        part = slice(k, k + SPELLED_WORDS)
+        after, depth = grams(data, starts[part], ends[part])
+        after, _, where = distinct(after | depth.astype(np.uint64) << np.uint64(56))
+        logs = tree.logs(after & np.uint64((1 << 56) - 1), (after >> np.uint64(56)).astype(np.int64))[where]
+        lengths = ends[part] - starts[part] + 1
+        out[part] = np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+    return out
 
 
 def gathered(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -305,7 +340,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         columns = {"n": [packed(x) for x in np.split(n[place], ends)]}
         pairs, n, place, ends = gathered(asked.column("pairs"), asked.column("pairs_n"))
         for name, values in zip(("own", "rest"), states(pairs, n), strict=True):
-            columns[name] = [x.tobytes() for x in np.split(values.astype(np.float32)[place], ends)]
+            columns[name] = [packed(x) for x in np.split(values.astype(np.float32).view(np.uint32)[place], ends)]
         return pa.table({"block": asked.column("block"), "part": asked.column("part")} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block int, part int, words binary, words_n binary, pairs binary, pairs_n binary")
@@ -315,21 +350,16 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         found, answered = tokenized(block), answered.sort_by("part")
         _, pair = context_keys(found)
         c = np.concatenate([unpacked(x) for x in answered.column("n").to_pylist()]).astype(float)
-        own, rest = (np.frombuffer(b"".join(answered.column(x).to_pylist()), np.float32)[pair].astype(float) for x in ("own", "rest"))
+        own, rest = (np.concatenate([unpacked(x).astype(np.uint32) for x in answered.column(name).to_pylist()]).view(np.float32)[pair] for name in ("own", "rest"))
 
-        after, depth = grams(*found.spelled)
-        after, _, where = distinct(after | depth.astype(np.uint64) << np.uint64(56))
-        logs = tree.value.logs(after & np.uint64((1 << 56) - 1), (after >> np.uint64(56)).astype(np.int64))[where]
-        lengths = found.spelled[2] - found.spelled[1] + 1
         spelled = np.full(len(c), tree.value.logs(np.array([_END | _EDGE << 8], dtype=np.uint64), np.array([1]))[0])
-        if len(lengths):
-            spelled[found.keys != END_OF_TEXT] = np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+        spelled[found.keys != END_OF_TEXT] = spellings(tree.value, *found.spelled)
         spelled += np.log10(DISCOUNT * kinds / total) if total else 0.0
         root = np.where(c > 0, np.logaddexp(np.log(np.maximum(c - DISCOUNT, 1e-300) / max(total, 1)), spelled * LN10) / LN10, spelled)
 
-        result = root[found.place] + np.log10(rest)
+        result = root[found.place] + np.log10(rest, dtype=float)
         seen = np.flatnonzero(own)
-        result[seen] = np.logaddexp(np.log(own[seen]), result[seen] * LN10) / LN10
+        result[seen] = np.logaddexp(np.log(own[seen], dtype=float), result[seen] * LN10) / LN10
         total_of = lambda values: np.bincount(found.row, values, block.num_rows)
         return pa.table({
             "doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
