@@ -14,15 +14,17 @@ counts, to the tasks that keep them, and these answer with totals in the same or
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.arrays import mix, slices, span_hashes, texts, word_spans
+from eventflow.llm import arrays
+from eventflow.llm.arrays import mix, span_hashes, texts, word_spans
 from eventflow.llm.tables import read_corpus, stored
 
 DEPTH = 6  # letters of context at most
@@ -32,9 +34,11 @@ DISCOUNT = 0.75  # of an occurrence, taken from each word for the tree to deal o
 CONTEXT_LETTERS = 10  # of the words that predict the next one
 CONTEXT_DIVERGENCE = 4.0  # nats that a context must save over the words' overall shares
 CONTEXT_DISCOUNT = 0.6  # of an occurrence, taken from each word after a context for the root to deal out
-BLOCK_BYTES = 12_000_000  # of text that a task holds at once, with some thirty times as much beside it
+BLOCK_BYTES = 12_000_000  # of text that a task holds at once, with some twenty times as much beside it
 COMMON = 16  # words with a share of 2**-COMMON or more are told apart by how common they are; there are 2**COMMON at most
 SPELLED_WORDS = 50_000  # whose letters are held at once
+HASHED_BYTES = 400_000  # of text whose words are hashed at once
+SCORED_TOKENS = 200_000  # whose probabilities are held at once
 END_OF_TEXT = 1  # stands for the end of a text among the hashes of words
 
 LN10 = np.log(10)
@@ -44,6 +48,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = HASHED_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices whose words are hashed at once."""
+    return arrays.slices(batches, column, limit)
+
+
+def spans(size: int, limit: int = SCORED_TOKENS) -> Iterator[slice]:
+    """``size`` places, at most ``limit`` at a time."""
+    return (slice(k, min(k + limit, size)) for k in range(0, size, limit))
+
+
 def lowered_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes with A to Z in lower case, and start, end and text of each word."""
     data, at = texts(column)
@@ -135,6 +149,29 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ordered[new], order[new], place
 
 
+def spelled_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of the given words, each below the byte for its depth, and how often they occur; for some words at a time."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for part in spans(len(starts), SPELLED_WORDS):
+        letters, depth = grams(data, starts[part], ends[part])
+        letters |= depth.astype(np.uint64) << np.uint64(56)
+        found.append(summed(letters, np.ones(len(letters), dtype=np.int64)))
+    return summed(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def distinct_by_range(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of ``bits`` bits in order, and the place of every value among them; sorts a range of values at a time."""
+    ranges = (values >> np.uint64(bits - 4)).astype(np.uint8)
+    place, found, before = np.empty(len(values), dtype=np.int32), [values[:0]], 0
+    for k in range(16):
+        at = np.flatnonzero(ranges == k)
+        own, _, place_there = distinct(values[at])
+        place[at] = place_there + np.int32(before)
+        found.append(own)
+        before += len(own)
+    return np.concatenate(found), place
+
+
 def learned_counts(training: DataFrame) -> DataFrame:
     """Counts of words (depth -1, by hash) and of letters after their longest contexts (by depth) over all training texts."""
 
@@ -144,9 +181,8 @@ def learned_counts(training: DataFrame) -> DataFrame:
         starts, ends = (np.concatenate([p[k] + at for p, at in zip(pieces, offsets, strict=True)]) for k in (1, 2))
         words, one, place = distinct(hashes)
         # each word once: the letters are for words that counts know little of
-        found, depth = grams(data, starts[one], ends[one])
-        found = np.r_[found | depth.astype(np.uint64) << np.uint64(56), np.uint64(_END | _EDGE << 8 | 1 << 56)]
-        letters, times = summed(found, np.ones(len(found), dtype=np.int64))
+        letters, times = spelled_counts(data, starts[one], ends[one])
+        letters, times = summed(np.r_[letters, np.uint64(_END | _EDGE << 8 | 1 << 56)], np.r_[times, 1])
         return pa.RecordBatch.from_arrays([
             pa.array(np.r_[np.full(len(words) + 1, -1), (letters >> np.uint64(56)).astype(np.int64)].astype(np.int32)),
             pa.array(np.r_[words, np.uint64(END_OF_TEXT), letters & np.uint64((1 << 56) - 1)].view(np.int64)),
@@ -155,11 +191,12 @@ def learned_counts(training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, rows, size = [], 0, 0
-        for batch in slices(batches, "text"):
-            data, starts, ends, _ = lowered_words(batch.column("text"))
-            _, one, place = distinct(hashes := span_hashes(data, starts, ends))
-            pieces.append((data, starts[one], ends[one], hashes[one], np.bincount(place, minlength=len(one))))
-            rows, size = rows + batch.num_rows, size + len(data)
+        for batch in arrays.slices(batches, "text"):
+            for part in slices([batch], "text"):
+                data, starts, ends, _ = lowered_words(part.column("text"))
+                _, one, place = distinct(hashes := span_hashes(data, starts, ends))
+                pieces.append((data, starts[one], ends[one], hashes[one], np.bincount(place, minlength=len(one))))
+                rows, size = rows + part.num_rows, size + len(data)
             if size > BLOCK_BYTES:
                 yield out(pieces, rows)
                 pieces, rows, size = [], 0, 0
@@ -195,7 +232,10 @@ def tokenized(block: pa.Table) -> Tokens:
 
     Each slice of the block is reduced to what is kept of it before the next one is read.
     """
-    pieces, size, rows, kinds = [], 0, 0, 0
+    room = pc.sum(pc.binary_length(block.column("text"))).as_py() or 0
+    most = (room + 3 * block.num_rows) // 2 + 1  # tokens: words have a letter and a space at least, the last one of a text may lack the latter
+    letters_of, place, row_of, contexts = np.empty(room, np.uint8), np.empty(most, np.int32), np.empty(most, np.int32), np.empty(most, np.uint64)
+    pieces, size, rows, kinds, tokens = [], 0, 0, 0, 0
     for part in slices(block.to_batches(), "text"):
         data, starts, ends, row = lowered_words(part.column("text"))
         at = np.searchsorted(row, np.arange(part.num_rows + 1))
@@ -210,15 +250,18 @@ def tokenized(block: pa.Table) -> Tokens:
         row = np.repeat(np.arange(part.num_rows), np.diff(at))
         begin = np.searchsorted(letters, letters[:-1] - CONTEXT_LETTERS, side="right") - 1
         opening = begin < at[row]  # the context reaches the start of the text
-        contexts = span_hashes(hashes, np.where(opening, at[row], begin), np.arange(len(hashes))) ^ opening.astype(np.uint64)
-        words, one, place = distinct(hashes)
-        pieces.append((data, words, starts[one] + size, ends[one] + size, place + np.int32(kinds), (row + rows).astype(np.int32), mix(contexts)))
-        size, rows, kinds = size + len(data), rows + part.num_rows, kinds + len(words)
-    data, words, starts, ends, place, row, contexts = map(np.concatenate, zip(*pieces, strict=True))
-    del pieces
+        words, one, among = distinct(hashes)
+        pieces.append((words, starts[one] + size, ends[one] + size))
+        here = slice(tokens, tokens + len(hashes))
+        contexts[here] = mix(span_hashes(hashes, np.where(opening, at[row], begin), np.arange(len(hashes))) ^ opening.astype(np.uint64))
+        place[here], row_of[here], letters_of[size : size + len(data)] = among + np.int32(kinds), row + rows, data
+        size, rows, kinds, tokens = size + len(data), rows + part.num_rows, kinds + len(words), here.stop
+    words, starts, ends = map(np.concatenate, zip(*pieces, strict=True))
     keys, one, merged = distinct(words)
     word = one[keys != END_OF_TEXT]
-    return Tokens(keys, merged[place], row, (data, starts[word], ends[word]), contexts)
+    for part in spans(tokens):
+        place[part] = merged[place[part]]
+    return Tokens(keys, place[:tokens], row_of[:tokens], (letters_of, starts[word], ends[word]), contexts[:tokens])
 
 
 def owners(keys: np.ndarray, bits: int, parts: int) -> np.ndarray:
@@ -247,11 +290,20 @@ def unpacked(data: bytes) -> np.ndarray:
     return out.view(np.uint64).reshape(-1)
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """``packed`` numbers, compressed; how long they were comes first."""
+    data = packed(values)
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True) if data else data
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    return unpacked(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True) if data else data)
+
+
 def spellings(tree: SuffixTree, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """log10 of the probability of each word's letters and the edge after it, for some words at a time."""
     out = np.zeros(len(starts))
-    for k in range(0, len(starts), SPELLED_WORDS):
-        part = slice(k, k + SPELLED_WORDS)
+    for part in spans(len(starts), SPELLED_WORDS):
         after, depth = grams(data, starts[part], ends[part])
         after, _, where = distinct(after | depth.astype(np.uint64) << np.uint64(56))
         logs = tree.logs(after & np.uint64((1 << 56) - 1), (after >> np.uint64(56)).astype(np.int64))[where]
@@ -262,9 +314,9 @@ def spellings(tree: SuffixTree, data: np.ndarray, starts: np.ndarray, ends: np.n
 
 def gathered(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys that blocks sent, their total counts, where each sent key is among them, and where each block's end."""
-    sent = [np.cumsum(unpacked(x)) for x in keys.to_pylist()]
+    sent = [np.cumsum(unsqueezed(x)) for x in keys.to_pylist()]
     merged, _, place = distinct(np.concatenate(sent))
-    n = np.bincount(place, np.concatenate([unpacked(x) for x in counts.to_pylist()]), len(merged))
+    n = np.bincount(place, np.concatenate([unsqueezed(x) for x in counts.to_pylist()]), len(merged))
     return merged, n, place, np.cumsum([len(x) for x in sent])[:-1]
 
 
@@ -311,25 +363,30 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
 
     def context_keys(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of context and word of a block, and where every token's is among them."""
+        """Distinct pairs of context and word of a block, and where every token's is among them; uses the contexts up."""
         words, classes = common.value[:, 0], common.value[:, 1]
         at = np.minimum(np.searchsorted(words, found.keys), len(words) - 1)
         rare = np.where(words[at] == found.keys, np.minimum(classes[at], np.uint64(15)), np.uint64(15))
         word = (found.keys >> np.uint64(20) & np.uint64((1 << _WORD_BITS - 4) - 1)) << np.uint64(4) | rare
-        pairs, _, place = distinct(found.contexts >> np.uint64(64 - context_bits) << np.uint64(_WORD_BITS) | word[found.place])
-        return pairs, place
+        keys, found.contexts = found.contexts, found.contexts[:0]
+        for part in spans(len(keys)):
+            keys[part] = keys[part] >> np.uint64(64 - context_bits) << np.uint64(_WORD_BITS) | word[found.place[part]]
+        return distinct_by_range(keys, context_bits + _WORD_BITS)
 
     def ask(block: pa.Table) -> pa.Table:
         """What a block has to know, a row for each part that keeps some of it, with what the block adds to the counts."""
         found = tokenized(block)
-        learned = (~block.column("held_out").to_numpy())[found.row].astype(float)
+        learned = (~block.column("held_out").to_numpy())[found.row]
         pairs, pair = context_keys(found)
         columns = {}
         for name, keys, place, bits in (("words", found.keys, found.place, 64), ("pairs", pairs, pair, context_bits + _WORD_BITS)):
-            n, bounds = np.bincount(place, learned, len(keys)), np.searchsorted(owners(keys, bits, parts), np.arange(parts + 1))
-            spans = list(zip(bounds[:-1], bounds[1:], strict=True))
-            columns[name] = [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans]
-            columns[f"{name}_n"] = [packed(n[a:b]) for a, b in spans]
+            n = np.zeros(len(keys), dtype=np.int32)
+            for part in spans(len(place)):
+                np.add.at(n, place[part][learned[part]], 1)
+            bounds = np.searchsorted(owners(keys, bits, parts), np.arange(parts + 1))
+            owned = list(zip(bounds[:-1], bounds[1:], strict=True))
+            columns[name] = [squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in owned]
+            columns[f"{name}_n"] = [squeezed(n[a:b]) for a, b in owned]
         number = np.full(parts, block.column("block")[0].as_py(), np.int32)
         out = pa.table({"block": number, "part": np.arange(parts, dtype=np.int32)} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
         return out.filter(pa.array([bool(a or b) for a, b in zip(columns["words"], columns["pairs"], strict=True)]))
@@ -337,10 +394,10 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     def answer(asked: pa.Table) -> pa.Table:
         """Totals over all blocks for the words, and the states' predictions for the pairs, in the order asked."""
         _, n, place, ends = gathered(asked.column("words"), asked.column("words_n"))
-        columns = {"n": [packed(x) for x in np.split(n[place], ends)]}
+        columns = {"n": [squeezed(x) for x in np.split(n[place], ends)]}
         pairs, n, place, ends = gathered(asked.column("pairs"), asked.column("pairs_n"))
         for name, values in zip(("own", "rest"), states(pairs, n), strict=True):
-            columns[name] = [packed(x) for x in np.split(values.astype(np.float32).view(np.uint32)[place], ends)]
+            columns[name] = [squeezed(x) for x in np.split(values.astype(np.float32).view(np.uint32)[place], ends)]
         return pa.table({"block": asked.column("block"), "part": asked.column("part")} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block int, part int, words binary, words_n binary, pairs binary, pairs_n binary")
@@ -348,25 +405,31 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         found, answered = tokenized(block), answered.sort_by("part")
-        _, pair = context_keys(found)
-        c = np.concatenate([unpacked(x) for x in answered.column("n").to_pylist()]).astype(float)
-        own, rest = (np.concatenate([unpacked(x).astype(np.uint32) for x in answered.column(name).to_pylist()]).view(np.float32)[pair] for name in ("own", "rest"))
+        pair = context_keys(found)[1]
+        c = np.concatenate([unsqueezed(x) for x in answered.column("n").to_pylist()]).astype(float)
+        own, rest = (np.concatenate([unsqueezed(x).astype(np.uint32) for x in answered.column(name).to_pylist()]).view(np.float32) for name in ("own", "rest"))
 
         spelled = np.full(len(c), tree.value.logs(np.array([_END | _EDGE << 8], dtype=np.uint64), np.array([1]))[0])
         spelled[found.keys != END_OF_TEXT] = spellings(tree.value, *found.spelled)
         spelled += np.log10(DISCOUNT * kinds / total) if total else 0.0
         root = np.where(c > 0, np.logaddexp(np.log(np.maximum(c - DISCOUNT, 1e-300) / max(total, 1)), spelled * LN10) / LN10, spelled)
 
-        result = root[found.place] + np.log10(rest, dtype=float)
-        seen = np.flatnonzero(own)
-        result[seen] = np.logaddexp(np.log(own[seen], dtype=float), result[seen] * LN10) / LN10
-        total_of = lambda values: np.bincount(found.row, values, block.num_rows)
+        base = np.log10((c + 1) / (total + kinds + 1))
+        n_known, base_score, score = np.zeros(block.num_rows, np.int64), np.zeros(block.num_rows), np.zeros(block.num_rows)
+        for part in spans(len(pair)):
+            row, place, here = found.row[part], found.place[part], own[pair[part]]
+            result = root[place] + np.log10(rest[pair[part]], dtype=float)
+            seen = np.flatnonzero(here)
+            result[seen] = np.logaddexp(np.log(here[seen], dtype=float), result[seen] * LN10) / LN10
+            np.add.at(n_known, row[c[place] > 0], 1)
+            np.add.at(base_score, row, base[place])
+            np.add.at(score, row, result)
         return pa.table({
             "doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
             "n_tokens": np.bincount(found.row, minlength=block.num_rows),
-            "n_known": total_of((c > 0)[found.place]).astype(np.int64),
+            "n_known": n_known,
             "train_tokens": np.full(block.num_rows, total),
-            "base_score": total_of(np.log10((c + 1) / (total + kinds + 1))[found.place]), "score": total_of(result),
+            "base_score": base_score, "score": score,
         })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
