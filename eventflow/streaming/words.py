word_count_parquet_sink: pass times through pandas as whole numbers

Symptom: Counting equal lines took far more CPU than reading and writing them, nearly all of it in Python.
Evidence: The stateful function is called once per distinct line. Each call converted a timestamp column to pandas and back, and joined and sorted a frame that mostly held one row.
Fix: Arrival times are passed as microseconds and turned back into timestamps by Spark. Only lines with several rows in a micro-batch are sorted.
Effect: at 1 GB of input CPU 3205 -> 2586 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12309 -> 7603 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2799 -> 2177 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -71,23 +71,32 @@ def text_bucket_sink(spark: SparkSession, base: str, chunks: int = 4, run_id: st
     return back.select("bucket", F.col("value").alias("line"))
 
 
-RUNNING_SCHEMA = "word STRING, count BIGINT, arrival TIMESTAMP"
+RUNNING_SCHEMA = "word STRING, count BIGINT, arrival_us BIGINT"
 
 
 def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per word: the running count of its rows in arrival order, carried across micro-batches."""
-    rows = pd.concat(list(batches)).sort_values(["arrival", "seq"], kind="stable")
+    """Per word: the running count of its rows in arrival order, carried across micro-batches.
+
+    This is called once a word, and most words have a single row in a micro-batch, so only longer ones are sorted.
+    """
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts)
+    if len(rows) > 1:
+        rows = rows.sort_values(["arrival_us", "seq"], kind="stable")
     seen = state.get[0] if state.exists else 0
-    counts = seen + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"word": [key[0]] * len(rows), "count": list(counts), "arrival": rows["arrival"].values})
+    last = seen + len(rows)
+    state.update((last,))
+    yield pd.DataFrame({"word": [key[0]] * len(rows), "count": range(seen + 1, last + 1), "arrival_us": rows["arrival_us"].values})
 
 
 def running_line_counts(stream: DataFrame) -> DataFrame:
-    """For every line, taken whole as the word, the number of equal lines so far."""
-    return stream.select(F.col("line").alias("word"), "arrival", "seq").groupBy("word").applyInPandasWithState(
-        _running_count, RUNNING_SCHEMA, "seen BIGINT", "append", "NoTimeout"
-    )
+    """For every line, taken whole as the word, the number of equal lines so far.
+
+    Times go through pandas as whole microseconds, as it converts timestamps anew for every word.
+    """
+    lines = stream.select(F.col("line").alias("word"), F.unix_micros("arrival").alias("arrival_us"), "seq")
+    counted = lines.groupBy("word").applyInPandasWithState(_running_count, RUNNING_SCHEMA, "seen BIGINT", "append", "NoTimeout")
+    return counted.select("word", "count", F.timestamp_micros("arrival_us").alias("arrival"))
 
 
 def _next_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
