hot_items_sql: count views per five minutes before windows are written out

Symptom: The SQL ranking spilled to disk while it counted views.
Evidence: Each view was copied into its 12 sliding windows before the first count, so 2.6 million rows became 24 million that were hashed, shuffled and sorted.
Fix: The statement counts views per item and five minutes, adds these up along time into runs of windows with one count, and keeps the first five items of every run. Only these are written out window by window.
Effect: at 1 GB of input CPU 1043 -> 274 s, shuffle 2.00 -> 0.46 GB, spill 1.48 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 64 -> 12 s, peak JVM execution memory of a task 1376 -> 470 MB; at 6 GB of input CPU 5368 -> 1081 s, shuffle 11.67 -> 2.61 GB, spill 8.61 -> 1.95 GB, read 1.01 -> 1.01 GB, longest task 111 -> 38 s, peak JVM execution memory of a task 2449 -> 1342 MB; with hot keys, at 1 GB of input CPU 994 -> 276 s, shuffle 2.01 -> 0.46 GB, spill 1.48 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 58 -> 11 s, peak JVM execution memory of a task 1376 -> 470 MB.

@@ -106,15 +106,31 @@ def register_click_view(spark: SparkSession, base: str, view: str = "click_event
     return view
 
 
+# A view counts in the windows that end within an hour after its five minutes, so an item's count changes only where
+# five minutes with views enter or leave.  Between two changes it holds for a run of windows; of the items
+# with the very same run, only the first five can be ranked, so the others go before single windows are written out.
 HOT_ITEMS_STATEMENT = """
+WITH counts AS (
+  SELECT item_id, window(event_time, '5 minutes').end AS first_end, COUNT(*) AS cnt
+  FROM {view}
+  WHERE behavior = 'pv' AND item_id IS NOT NULL
+  GROUP BY item_id, window(event_time, '5 minutes').end
+  DISTRIBUTE BY item_id),
+changes AS (
+  SELECT item_id, window_end, change
+  FROM counts LATERAL VIEW stack(2, first_end, cnt, first_end + INTERVAL '1' HOUR, -cnt) AS window_end, change),
+runs AS (
+  SELECT item_id, window_end AS first_end, LEAD(window_end) OVER along AS next_end, SUM(change) OVER along AS cnt
+  FROM changes WINDOW along AS (PARTITION BY item_id ORDER BY window_end)),
+leading AS (
+  SELECT item_id, first_end, next_end, cnt FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY first_end, next_end ORDER BY cnt DESC, item_id ASC) AS place
+    FROM runs WHERE first_end < next_end AND cnt > 0)
+  WHERE place <= 5)
 SELECT window_end, row_num, item_id, cnt FROM (
-  SELECT w.end AS window_end, item_id, cnt,
-         ROW_NUMBER() OVER (PARTITION BY w.end ORDER BY cnt DESC, item_id ASC) AS row_num
-  FROM (
-    SELECT window(event_time, '1 hour', '5 minutes') AS w, item_id, COUNT(*) AS cnt
-    FROM {view}
-    WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY window(event_time, '1 hour', '5 minutes'), item_id))
+  SELECT window_end, item_id, cnt,
+         ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
+  FROM leading LATERAL VIEW explode(sequence(first_end, next_end - INTERVAL '5' MINUTE, INTERVAL '5' MINUTE)) AS window_end)
 WHERE row_num <= 5
 """
 

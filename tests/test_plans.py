@@ -49,3 +49,10 @@ def test_windows_are_counted_where_panes_are_expanded(spark, sf0001):
     text = plan_text(clickstream.item_window_counts(spark, sf0001))
     assert "Generate explode" in text
     assert "Exchange" not in text[: text.index("Generate explode")]
+
+
+def test_hot_items_statement_counts_clicks_before_it_writes_windows_out(spark, sf0001):
+    text = plan_text(clickstream.hot_items_sql(spark, sf0001))
+    assert "Expand" not in text
+    # the plan is printed from its end: windows are written out after the first five of each run are taken
+    assert text.index("Generate explode") < text.index("place#") < text.rindex("Exchange")
