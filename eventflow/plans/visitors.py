@@ -182,6 +182,18 @@ def smallest_links(spans: DataFrame, n: int, within: int = HOUR) -> DataFrame:
     return _ordered(found.withColumn("_rank", first).where(F.col("_rank") <= n)).distinct()
 
 
+def busy_users(views: DataFrame, folder: str, within: int = HOUR) -> DataFrame:
+    """Users who may link more than ``BUSY_PAIRS`` pairs of items: (user_id).
+
+    A user has at most as many pairs as the square of the views, so items are only counted for users with enough views.
+    """
+    active = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("views")).where(F.col("views") * F.col("views") > BUSY_PAIRS)
+    active = published(active.select("user_id"), folder + "/active-users")
+    sizes = item_spans(views.join(active, "user_id", "left_semi"), within).groupBy("user_id", "span").agg(F.count(F.lit(1)).alias("items"))
+    busy = sizes.groupBy("user_id").agg(F.sum(F.col("items") * F.col("items")).alias("pairs")).where(F.col("pairs") > BUSY_PAIRS)
+    return published(busy.select("user_id"), folder + "/busy-users")
+
+
 def ranked_links(views: DataFrame, folder: str, n: int = TOP_N, within: int = HOUR) -> DataFrame:
     """For every item the others that can be among its first ``n``, with the users who link them: (item_id, other_item, users).
 
@@ -189,9 +201,7 @@ def ranked_links(views: DataFrame, folder: str, n: int = TOP_N, within: int = HO
     by nobody else, and of those only the ``n`` smallest other items can be ranked.  So for such users
     these are listed, and the pairs that another user links too.  ``folder`` keeps their views meanwhile.
     """
-    sizes = item_spans(views, within).groupBy("user_id", "span").agg(F.count(F.lit(1)).alias("items"))
-    busy = sizes.groupBy("user_id").agg(F.sum(F.col("items") * F.col("items")).alias("pairs")).where(F.col("pairs") > BUSY_PAIRS)
-    busy = published(busy.select("user_id"), folder + "/busy-users")
+    busy = busy_users(views, folder, within)
     theirs = published(item_spans(views.join(busy, "user_id", "left_semi"), within), folder + "/busy-spans")
     others = views.join(busy, "user_id", "left_anti")
     known = theirs.groupBy("item_id").agg(F.countDistinct("user_id").alias("fans"))

@@ -65,6 +65,17 @@ def test_few_pairs_are_listed_for_a_very_active_user(spark, monkeypatch, scratch
     assert vs.ranked_links(views, scratch).count() <= 2 * 5 * 2000  # of four million
 
 
+def test_items_are_counted_only_for_users_who_may_be_very_active(spark, monkeypatch, scratch):
+    counted, spans = [], vs.item_spans
+    monkeypatch.setattr(vs, "item_spans", lambda views, *more: counted.append(views) or spans(views, *more))
+    monkeypatch.setattr(vs, "BUSY_PAIRS", 100)
+    rows = [(1, k, k) for k in range(11)] + [(2, k % 2, k) for k in range(30)] + [(3, k, k) for k in range(10)] + [(None, k, k) for k in range(30)]
+    links = vs.ranked_links(spark.createDataFrame(rows, "user_id long, item_id long, ts long"), scratch)
+    assert {r.user_id for r in counted[0].select("user_id").distinct().collect()} == {1, 2}
+    assert [r.user_id for r in spark.read.parquet(scratch + "/busy-users").collect()] == [1]
+    assert {(r.item_id, r.other_item): r.users for r in links.collect()}[0, 1] == 3
+
+
 def test_each_step_of_the_funnel_counts_only_after_the_one_before(spark):
     viewed = spark.createDataFrame([(1, None, 10), (2, 5, 10)], "user_id long, category_id int, ts long")
     carts = spark.createDataFrame([(1, None, 9), (1, None, 10), (1, None, 30), (2, 5, 9), (2, None, 20)], viewed.schema)
